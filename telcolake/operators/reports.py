@@ -93,12 +93,13 @@ def pearson_correlation(df: DataFrame, x: Column, y: Column) -> DataFrame:
     pairs = df.select(x.cast("double").alias("_x"), y.cast("double").alias("_y"))
     agg = pairs.agg(
         F.count(F.lit(1)).alias("n"),
-        F.corr("_x", "_y").alias("_r"),
+        F.covar_samp("_x", "_y").alias("_cov"),
         F.var_samp("_x").alias("_vx"),
         F.var_samp("_y").alias("_vy"),
     )
     ok = (F.col("n") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
-    return agg.select("n", F.when(ok, F.col("_r")).alias("pearson_r"))
+    r = F.try_divide(F.col("_cov"), F.sqrt(F.col("_vx") * F.col("_vy")))
+    return agg.select("n", F.when(ok, r).alias("pearson_r"))
 
 
 def credit_score_failure_correlation(behavior: DataFrame) -> DataFrame:

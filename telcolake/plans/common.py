@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,19 +10,51 @@ from pyspark.sql import functions as F
 from telcolake import rules
 from telcolake.operators import cleaned as T
 from telcolake.operators.validation import validate_records
+from telcolake.sources.dictionaries import DictionaryMaps, as_maps
 from telcolake.sources.tables import TableFolder
 
 
-@dataclass
 class CleanedTables:
-    """The cleaned customer dimension and its five children."""
-
-    customers: DataFrame
-    billing: DataFrame
-    location: DataFrame
-    payments: DataFrame
-    services: DataFrame
-    devices: DataFrame
+    """The cleaned customer dimension and its five children, each built when first used.
+
+    The variant dictionary is collected once (after a size check) and shared by
+    every table that needs it.
+    """
+
+    def __init__(self, typed: dict | None = None, dictionary=None, as_of: _dt.date = rules.DEFAULT_AS_OF,
+                 **tables: DataFrame):
+        self._typed = typed
+        self._dictionary = dictionary
+        self._as_of = as_of
+        self._tables = dict(tables)
+
+    def _dict(self):
+        if not isinstance(self._dictionary, DictionaryMaps):
+            self._dictionary = as_maps(self._dictionary)
+        return self._dictionary
+
+    def _get(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            t, c = self._typed, None
+            if name != "customers":
+                c = self.customers
+            builders = {
+                "customers": lambda: T.customers_cleaned(t["customers"], self._dict(), self._as_of),
+                "billing": lambda: T.billing_cleaned(t["customer_billing"], c, self._as_of),
+                "location": lambda: T.location_cleaned(t["customer_location"], c),
+                "payments": lambda: T.payments_cleaned(t["customer_payments"], c, self._as_of),
+                "services": lambda: T.services_cleaned(t["customer_services"], c),
+                "devices": lambda: T.devices_cleaned(t["devices"], c, self._dict()),
+            }
+            self._tables[name] = builders[name]()
+        return self._tables[name]
+
+    customers = property(lambda self: self._get("customers"))
+    billing = property(lambda self: self._get("billing"))
+    location = property(lambda self: self._get("location"))
+    payments = property(lambda self: self._get("payments"))
+    services = property(lambda self: self._get("services"))
+    devices = property(lambda self: self._get("devices"))
 
     def by_name(self) -> dict:
         return {
@@ -35,29 +66,29 @@ class CleanedTables:
             "devices_cleaned": self.devices,
         }
 
-    def mart_inputs(self) -> dict:
-        return {
-            "customers": self.customers,
-            "billing": self.billing,
-            "devices": self.devices,
-            "services": self.services,
-            "payments": self.payments,
-        }
+    def mart_inputs(self) -> "_MartInputs":
+        return _MartInputs(self)
+
+
+class _MartInputs:
+    """Mapping view of the mart inputs that builds a table only when a mart asks for it."""
+
+    _NAMES = ("customers", "billing", "devices", "services", "payments")
+
+    def __init__(self, tables: CleanedTables):
+        self._tables = tables
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._NAMES:
+            raise KeyError(name)
+        return getattr(self._tables, name)
 
 
 def clean_typed_tables(
-    typed: dict, dictionary: DataFrame, as_of: _dt.date = rules.DEFAULT_AS_OF
+    typed: dict, dictionary, as_of: _dt.date = rules.DEFAULT_AS_OF
 ) -> CleanedTables:
-    """Build the cleaned tables from typed tables keyed by their names."""
-    c = T.customers_cleaned(typed["customers"], dictionary, as_of)
-    return CleanedTables(
-        customers=c,
-        billing=T.billing_cleaned(typed["customer_billing"], c, as_of),
-        location=T.location_cleaned(typed["customer_location"], c),
-        payments=T.payments_cleaned(typed["customer_payments"], c, as_of),
-        services=T.services_cleaned(typed["customer_services"], c),
-        devices=T.devices_cleaned(typed["devices"], c, dictionary),
-    )
+    """The cleaned tables of typed tables keyed by their names, built lazily."""
+    return CleanedTables(typed, dictionary, as_of)
 
 
 def typed_tables(folder: TableFolder) -> dict:

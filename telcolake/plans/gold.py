@@ -61,9 +61,12 @@ def write_gold_layer(cleaned: CleanedTables, warehouse: Warehouse) -> dict:
 
 
 def read_cleaned(warehouse: Warehouse) -> CleanedTables:
+    """The cleaned tables as written in ``warehouse``."""
     r = lambda n: warehouse.read("cleaned", n)
-    return CleanedTables(r("customers_cleaned"), r("billing_cleaned"), r("location_cleaned"),
-                         r("payments_cleaned"), r("services_cleaned"), r("devices_cleaned"))
+    return CleanedTables(
+        customers=r("customers_cleaned"), billing=r("billing_cleaned"), location=r("location_cleaned"),
+        payments=r("payments_cleaned"), services=r("services_cleaned"), devices=r("devices_cleaned"),
+    )
 
 
 def build_gold_layer(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:

@@ -6,8 +6,9 @@ dictionary ``(domain, variant, standard)`` maps lower-cased spellings in the
 cleaned layer.
 
 Lookups become literal maps inside the projection when the dictionary is small,
-which is checked by a bounded count before anything is collected; a larger
-dictionary is joined instead, and Spark's adaptive execution picks the join.
+which is checked by a bounded read before anything is kept on the driver; a
+larger dictionary is joined instead, and Spark's adaptive execution picks the
+join strategy from its runtime size.
 """
 
 from __future__ import annotations
@@ -80,32 +81,65 @@ class LookupSpec:
     key: Column
 
 
+class DictionaryMaps:
+    """A dictionary collected to the driver as ``{domain: {key: standard}}``, after a size check.
+
+    Built only from a bounded read: at most ``max_entries + 1`` rows ever leave
+    the executors, and a larger dictionary is refused (``from_frame`` returns
+    ``None``) so that callers join it instead.
+    """
+
+    def __init__(self, maps: dict, key_col: str):
+        self.maps = maps
+        self.key_col = key_col
+
+    @classmethod
+    def from_frame(cls, dictionary: DataFrame, key_col: str = "variant", value_col: str = "standard",
+                   max_entries: int = MAX_LITERAL_ENTRIES):
+        entries = dictionary.select("domain", key_col, value_col).distinct().limit(max_entries + 1).collect()
+        if len(entries) > max_entries:
+            return None
+        maps: dict = {}
+        for row in entries:
+            maps.setdefault(row["domain"], {})[row[key_col]] = row[value_col]
+        return cls(maps, key_col)
+
+    def lookup(self, domain: str, key: Column) -> Column:
+        """The standard of ``key`` in ``domain``; NULL when unlisted."""
+        m = self.maps.get(domain) or {}
+        if not m:
+            return F.lit(None).cast("string")
+        keys = sorted(m)
+        return F.try_element_at(F.map_from_arrays(F.lit(keys), F.lit([m[k] for k in keys])), key)
+
+
+def as_maps(dictionary, key_col: str = "variant", value_col: str = "standard",
+            max_entries: int = MAX_LITERAL_ENTRIES):
+    """``dictionary`` as ``DictionaryMaps`` when it is small enough, else the DataFrame itself."""
+    if isinstance(dictionary, DictionaryMaps):
+        return dictionary
+    maps = DictionaryMaps.from_frame(dictionary, key_col, value_col, max_entries)
+    return maps if maps is not None else dictionary
+
+
 def apply_lookups(
     df: DataFrame,
-    dictionary: DataFrame,
+    dictionary,
     specs: list,
     key_col: str = "variant",
     value_col: str = "standard",
     max_literal_entries: int = MAX_LITERAL_ENTRIES,
 ) -> DataFrame:
-    """Add one looked-up column per spec; exact match on the key text."""
-    domains = sorted({s.domain for s in specs})
-    entries = dictionary.filter(F.col("domain").isin(domains)).select("domain", key_col, value_col).distinct()
-    small = entries.limit(max_literal_entries + 1).count() <= max_literal_entries
-    if small:
-        maps: dict = {d: {} for d in domains}
-        for row in entries.collect():
-            maps[row["domain"]][row[key_col]] = row[value_col]
-        columns = {}
-        for s in specs:
-            m = maps[s.domain]
-            if m:
-                keys = sorted(m)
-                lookup = F.map_from_arrays(F.lit(keys), F.lit([m[k] for k in keys]))
-                columns[s.out] = F.try_element_at(lookup, s.key)
-            else:
-                columns[s.out] = F.lit(None).cast("string")
-        return df.withColumns(columns)
+    """Add one looked-up column per spec; exact match on the key text.
+
+    ``dictionary`` is a DataFrame of ``(domain, key, standard)`` rows or
+    ``DictionaryMaps`` collected from one. Small dictionaries become literal maps
+    inside the projection; larger ones are left-joined per domain.
+    """
+    dictionary = as_maps(dictionary, key_col, value_col, max_literal_entries)
+    if isinstance(dictionary, DictionaryMaps):
+        return df.withColumns({s.out: dictionary.lookup(s.domain, s.key) for s in specs})
+    entries = dictionary.select("domain", key_col, value_col).distinct()
     out = df
     for i, s in enumerate(specs):
         k, v = f"_lookup_key_{i}", f"_lookup_value_{i}"

@@ -18,7 +18,7 @@ from telcolake.functions.keys import pipe_key, surrogate_key, timestamp_micros
 from telcolake.functions.numbers import floor_at_zero, null_out_of_range
 from telcolake.functions.text import clean_email, clean_phone, normalize_device_model
 from telcolake.operators.cleaning import BRAND_STANDARDIZER, CUSTOMER_STANDARDIZERS, standardize
-from telcolake.operators.relational import keep_latest, keep_referenced
+from telcolake.operators.relational import LATEST_ORDER, keep_latest, keep_referenced
 
 CUSTOMER_COLUMNS = (
     "customer_id", "first_name", "last_name", "email", "phone_number", "age", "country", "city",
@@ -34,6 +34,25 @@ SERVICE_COLUMNS = ("service_id", "customer_id", "service_type", "ingestion_times
 DEVICE_COLUMNS = ("device_id", "customer_id", "brand", "model", "ingestion_timestamp")
 
 
+def _kept_by_dimension(email, age):
+    """Whether a customer's newest version stays in the dimension: a valid e-mail and age."""
+    return clean_email(email).isNotNull() & null_out_of_range(age, rules.AGE_RANGE).isNotNull()
+
+
+def known_customer_ids(customers: DataFrame) -> DataFrame:
+    """The ids the customer dimension keeps, one row each.
+
+    Reads only the columns that decide it (id, e-mail, age and the version
+    order), so tying child tables to known customers scans a few columns of the
+    customer versions instead of all of them.
+    """
+    narrow = customers.select("customer_id", "email", "age", *LATEST_ORDER)
+    latest = keep_latest(narrow, ["customer_id"])
+    return latest.filter(
+        F.col("customer_id").isNotNull() & _kept_by_dimension(F.col("email"), F.col("age"))
+    ).select("customer_id")
+
+
 def customers_cleaned(customers: DataFrame, dictionary: DataFrame, as_of: _dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
     """The customer dimension: newest version of each customer, standardised and range-checked.
 

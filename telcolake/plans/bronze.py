@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,16 +129,19 @@ def ingest_deliveries(
     existing = bronze.read()
     if existing is not None:
         todo = todo.join(existing.select("delivery_id").distinct(), "delivery_id", "left_anti")
-    validated = V.validate_records(todo)
-    gated = V.gate_batch_on_valid(validated)
-    with_meta = gated.join(changed, "delivery_id", "inner")
-    rows = V.add_audit_metadata(with_meta, run_id, load_time)
-    out = rows.select(*BRONZE_COLUMNS, "landed_at", "uuid", "pipeline_run_id", "ingest_date")
-    out = out.persist()
-    appended = out.count()
-    if appended:
-        bronze.append(out)
-    out.unpersist()
+    # Validation is the costly step: run it once, keep the result (spilling to disk)
+    # for the gate and the write, and release it afterwards.
+    validated = V.validate_records(todo).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        gated = V.gate_batch_on_valid(validated)
+        with_meta = gated.join(changed, "delivery_id", "inner")
+        rows = V.add_audit_metadata(with_meta, run_id, load_time)
+        out = rows.select(*BRONZE_COLUMNS, "landed_at", "uuid", "pipeline_run_id", "ingest_date")
+        appended = out.count()
+        if appended:
+            bronze.append(out)
+    finally:
+        validated.unpersist()
     ledger.record(I.digests_after(deliveries, load_time))
     return appended
 

@@ -13,6 +13,7 @@ from telcolake.operators import quality as Q
 from telcolake.operators.incremental import max_timestamp, newer_than, upsert_by_key
 from telcolake.plans.common import cleaned_from_folder, typed_tables
 from telcolake.plans.silver import table_counts
+from telcolake.sources.dictionaries import as_maps
 from telcolake.sources.storage import VersionedTable, Warehouse, new_workspace
 from telcolake.sources.tables import TableFolder
 
@@ -79,11 +80,10 @@ def incremental_refresh(spark: SparkSession, tables_dir: str, name: str, target_
     folder = TableFolder(spark, tables_dir)
     source_name = INCREMENTAL_CHILDREN[name][0]
     source = folder.read(source_name)
-    dictionary = folder.variant_dictionaries
     target = VersionedTable(spark, target_root or new_workspace(spark, "incremental") + f"/{name}")
-    early_customers = T.customers_cleaned(_before(folder.customers, cutoff), dictionary)
+    early_customers = T.known_customer_ids(_before(folder.customers, cutoff))
     refresh_child(target, _before(source, cutoff), early_customers, name)
-    all_customers = T.customers_cleaned(folder.customers, dictionary)
+    all_customers = T.known_customer_ids(folder.customers)
     return refresh_child(target, source, all_customers, name)
 
 
@@ -112,8 +112,7 @@ def stale_orphans_after_refresh(spark: SparkSession, tables_dir: str) -> DataFra
         "incremental_payments_refresh": incremental_refresh(spark, tables_dir, "payments_cleaned"),
         "incremental_services_refresh": incremental_refresh(spark, tables_dir, "services_cleaned"),
     }
-    customers = T.customers_cleaned(folder.customers, folder.variant_dictionaries)
-    return Q.stale_orphans(targets, customers)
+    return Q.stale_orphans(targets, T.known_customer_ids(folder.customers))
 
 
 def write_cleaned_layer(typed: dict, dictionary: DataFrame, warehouse: Warehouse,
@@ -123,6 +122,7 @@ def write_cleaned_layer(typed: dict, dictionary: DataFrame, warehouse: Warehouse
     The dimension is written first and its written copy feeds the children, so
     the customer set is computed once. Returns the tables read back.
     """
+    dictionary = as_maps(dictionary)
     customers = warehouse.replace("cleaned", "customers_cleaned", T.customers_cleaned(typed["customers"], dictionary, as_of))
     written = {"customers_cleaned": customers}
     for name, (source_name, _, _) in INCREMENTAL_CHILDREN.items():
@@ -191,5 +191,4 @@ def unaccepted_plan_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customers_dropped_by_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = TableFolder(spark, tables_dir)
-    cleaned = T.customers_cleaned(folder.customers, folder.variant_dictionaries)
-    return Q.customers_dropped_by_cleaning(folder.customers, cleaned)
+    return Q.customers_dropped_by_cleaning(folder.customers, T.known_customer_ids(folder.customers))

@@ -37,7 +37,7 @@ class CleanedTables:
         if name not in self._tables:
             t, c = self._typed, None
             if name != "customers":
-                c = self.customers
+                c = self.known_ids
             builders = {
                 "customers": lambda: T.customers_cleaned(t["customers"], self._dict(), self._as_of),
                 "billing": lambda: T.billing_cleaned(t["customer_billing"], c, self._as_of),
@@ -49,6 +49,15 @@ class CleanedTables:
             self._tables[name] = builders[name]()
         return self._tables[name]
 
+    @property
+    def known_ids(self) -> DataFrame:
+        """Ids of the dimension; read from the dimension itself when it was given, else derived narrowly."""
+        if "customers" in self._tables or self._typed is None:
+            return self.customers.select("customer_id")
+        if "known_ids" not in self._tables:
+            self._tables["known_ids"] = T.known_customer_ids(self._typed["customers"])
+        return self._tables["known_ids"]
+
     customers = property(lambda self: self._get("customers"))
     billing = property(lambda self: self._get("billing"))
     location = property(lambda self: self._get("location"))

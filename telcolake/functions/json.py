@@ -66,6 +66,37 @@ def type_is_integer(t: Column, v: Column) -> Column:
     )
 
 
+def is_array(v: Column) -> Column:
+    """True when the variant is a JSON array; cheaper than deriving its full schema."""
+    return F.try_variant_get(v, "$", "array<variant>").isNotNull()
+
+
+def is_object_text(raw: Column) -> Column:
+    """True when JSON text starts with '{' after white space, so a parsed value is an object."""
+    return raw.rlike(r"^[ \t\r\n]*\{")
+
+
+def is_json_null(v: Column) -> Column:
+    return F.is_variant_null(v)
+
+
+def container_type_matches(v: Column, accepted: tuple) -> Column:
+    """Type check for properties that may be arrays: never derives the schema of a container.
+
+    Accepts ``array``, ``null``, ``string`` and ``number`` names.
+    """
+    cond = F.lit(False)
+    for name in accepted:
+        if name == "array":
+            cond = cond | is_array(v)
+        elif name == "null":
+            cond = cond | is_json_null(v)
+        else:
+            t = F.when(~is_array(v), json_type(v))
+            cond = cond | type_matches(t, v, (name,))
+    return F.coalesce(cond, F.lit(False))
+
+
 def type_matches(t: Column, v: Column, accepted: tuple) -> Column:
     """True when the JSON type ``t`` of value ``v`` is one of the ``accepted`` names."""
     checks = {

@@ -31,6 +31,19 @@ def keep_latest(df: DataFrame, keys, order=LATEST_ORDER) -> DataFrame:
     )
 
 
+def spread_thin_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an input read as fewer partitions than the cluster has cores before costly row-wise work.
+
+    Large inputs arrive as many file splits and are returned unchanged, so this
+    never adds a shuffle at scale; a few large row groups are dealt round-robin
+    over all cores instead of being parsed by one task each.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def bounded_row_count(df: DataFrame, limit: int) -> int:
     """Number of rows of ``df``, counted only up to ``limit + 1``."""
     return df.limit(limit + 1).count()

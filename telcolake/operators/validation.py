@@ -23,10 +23,11 @@ def _item_predicate(rule: rules.FieldRule):
     """Predicate on one array element for ``rule.items``."""
 
     def pred(e: Column) -> Column:
-        t = J.json_type(e)
         if rule.items == "string":
-            return F.coalesce(J.type_is_string(t), F.lit(False))
-        ok = F.coalesce(J.type_is_object(t), F.lit(False))
+            return F.coalesce(J.type_is_string(J.json_type(e)), F.lit(False))
+        # Required fields present with the right types imply an object: arrays and
+        # scalars have no keys, so no schema of the element is derived.
+        ok = F.lit(True)
         for name, accepted in rule.item_fields:
             sub = F.try_variant_get(e, f"$.{name}", "variant")
             ok = ok & sub.isNotNull() & J.type_matches(J.json_type(sub), sub, accepted)
@@ -38,9 +39,11 @@ def _item_predicate(rule: rules.FieldRule):
 def _field_errors(v: Column, is_object: Column, rule: rules.FieldRule) -> list:
     """Error labels ``field:rule`` for one contract property, each NULL when it passes."""
     x = J.get(v, rule.name)
-    t = J.json_type(x)
+    container = "array" in rule.types or "object" in rule.types
+    # Containers are never passed to schema_of_variant, whose cost grows with their content.
+    t = F.when(~J.is_array(x), J.json_type(x)) if container else J.json_type(x)
     present = is_object & x.isNotNull()
-    type_ok = J.type_matches(t, x, rule.types)
+    type_ok = J.container_type_matches(x, rule.types) if container else J.type_matches(t, x, rule.types)
     checked = present & type_ok
     out = []
     if rule.required:
@@ -65,7 +68,7 @@ def _field_errors(v: Column, is_object: Column, rule: rules.FieldRule) -> list:
     if rule.items is not None:
         elements = F.try_variant_get(x, "$", "array<variant>")
         all_ok = F.coalesce(F.forall(elements, _item_predicate(rule)), F.lit(False))
-        out.append(F.when(checked & J.type_is_array(t) & ~all_ok, F.lit(f"{rule.name}:items")))
+        out.append(F.when(checked & J.is_array(x) & ~all_ok, F.lit(f"{rule.name}:items")))
     return out
 
 
@@ -85,7 +88,7 @@ def validate_records(
     """
     parsed = df.withColumn(_PARSED, J.parse(F.col(raw_col)))
     v = F.col(_PARSED)
-    is_object = F.coalesce(J.type_is_object(J.json_type(v)), F.lit(False))
+    is_object = v.isNotNull() & F.coalesce(J.is_object_text(F.col(raw_col)), F.lit(False))
     errors = [
         F.when(v.isNull(), F.lit("record:json")),
         F.when(v.isNotNull() & ~is_object, F.lit("record:object")),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from telcolake.operators import ingest as I
 from telcolake.operators import silver as S
 from telcolake.operators import validation as V
-from telcolake.operators.relational import semi_join_bounded
+from telcolake.operators.relational import semi_join_bounded, spread_thin_input
 from telcolake.plans.common import validated_records
 from telcolake.sources import dictionaries as Dct
 from telcolake.sources.storage import AppendTable, VersionedTable, new_workspace
@@ -131,7 +131,7 @@ def ingest_deliveries(
         todo = todo.join(existing.select("delivery_id").distinct(), "delivery_id", "left_anti")
     # Validation is the costly step: run it once, keep the result (spilling to disk)
     # for the gate and the write, and release it afterwards.
-    validated = V.validate_records(todo).persist(StorageLevel.MEMORY_AND_DISK)
+    validated = V.validate_records(spread_thin_input(todo)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         gated = V.gate_batch_on_valid(validated)
         with_meta = gated.join(changed, "delivery_id", "inner")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from telcolake import rules
 from telcolake.operators import cleaned as T
+from telcolake.operators.relational import spread_thin_input
 from telcolake.operators.validation import validate_records
 from telcolake.sources.dictionaries import DictionaryMaps, as_maps
 from telcolake.sources.tables import TableFolder
@@ -116,7 +117,8 @@ def cleaned_from_folder(spark: SparkSession, tables_dir: str, as_of: _dt.date =
 
 def validated_records(spark: SparkSession, tables_dir: str, parsed_col: str | None = None) -> DataFrame:
     """The folder's landed JSON records with ``record_validated`` and ``validation_error``."""
-    return validate_records(TableFolder(spark, tables_dir).customer_json, parsed_col=parsed_col)
+    records = spread_thin_input(TableFolder(spark, tables_dir).customer_json)
+    return validate_records(records, parsed_col=parsed_col)
 
 
 def with_delivery_metadata(records: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from telcolake.operators import gold as G
+from telcolake.operators import churn as Ch
 from telcolake.operators import reports as R
 from telcolake.operators.identity import linked_customer_identities as link_identities
 from telcolake.plans.common import CleanedTables, cleaned_from_folder
@@ -51,13 +52,22 @@ payment_issues_stats = _mart("payment_issues_stats")
 customers_with_pending_payments = _mart("customers_with_pending_payments")
 
 
-def write_gold_layer(cleaned: CleanedTables, warehouse: Warehouse) -> dict:
+def write_gold_layer(cleaned: CleanedTables, warehouse: Warehouse, concurrency: int = 4) -> dict:
     """Replace each of the twenty mart tables, sorted as published; return them read back.
 
     Callers should pass cleaned tables read from storage, so that every mart
-    scans them instead of recomputing the cleaning.
+    scans them instead of recomputing the cleaning. Marts are independent, so up
+    to ``concurrency`` of them are submitted as Spark jobs at once and the
+    scheduler shares the executors between them.
     """
-    return {name: warehouse.replace("gold", name, build_mart(name, cleaned)) for name in G.MARTS}
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(name: str) -> DataFrame:
+        return warehouse.replace("gold", name, build_mart(name, cleaned))
+
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        written = dict(zip(G.MARTS, pool.map(write, G.MARTS)))
+    return written
 
 
 def read_cleaned(warehouse: Warehouse) -> CleanedTables:
@@ -162,3 +172,10 @@ def approx_revenue_quantiles_by_plan_operator(spark: SparkSession, tables_dir: s
 
 def linked_customer_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return link_identities(TableFolder(spark, tables_dir).customers)
+
+
+def churn_status_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Churn probability for every cleaned customer from a classifier fitted on known statuses."""
+    c = cleaned_from_folder(spark, tables_dir)
+    features = Ch.churn_features(c.customers, c.billing, c.devices, c.services, c.payments)
+    return Ch.churn_status_classifier(features)

@@ -152,3 +152,20 @@ def test_cleaned_layer_build_counts_and_checks(spark, sf001, scratch):
     assert len(report) == 22 and all(r["passed"] for r in report)
     silver = {(r[0], r[1], r[2]): r for r in cleaned.quality_report_silver(spark, sf001, report_root=scratch + "/s").collect()}
     assert not silver[("customers", "customer_id", "unique")]["passed"]
+
+
+def test_churn_classifier_scores_every_customer(spark, sf001):
+    out = gold.churn_status_classifier(spark, sf001)
+    rows = out.collect()
+    ids = [r["customer_id"] for r in rows]
+    assert len(ids) == len(set(ids)) == cleaned.customers_cleaned(spark, sf001).count()
+    assert all(0.0 <= r["churn_probability"] <= 1.0 for r in rows)
+    splits = {r["split"] for r in rows}
+    assert {"train", "holdout"} <= splits
+    assert all((r["label"] is None) == (r["split"] == "unlabelled") for r in rows)
+    auc = rows[0]["holdout_auc"]
+    assert auc is not None and 0.0 <= auc <= 1.0
+    train = [r for r in rows if r["split"] == "train"]
+    accuracy = sum((r["predicted_churn"] == (r["label"] == 1.0)) for r in train) / len(train)
+    base_rate = sum(r["label"] for r in train) / len(train)
+    assert accuracy >= max(base_rate, 1 - base_rate) - 0.02

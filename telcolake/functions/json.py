@@ -21,6 +21,18 @@ def parse(raw: Column) -> Column:
     return F.try_parse_json(raw)
 
 
+def with_parsed(df, raw_col: str, out: str):
+    """``df`` with JSON text ``raw_col`` parsed once into variant column ``out``.
+
+    The parse is a one-element ``explode`` rather than a projection. Spark never
+    pushes a filter below a generator, so a later filter on a rule over ``out``
+    (such as keeping valid records) stays where it is written instead of being
+    pushed down to the scan with the parse copied into every rule reference.
+    """
+    cols = [c for c in df.columns if c != out]
+    return df.select(*cols, F.explode(F.array(parse(F.col(raw_col)))).alias(out))
+
+
 def get(v: Column, name: str) -> Column:
     """The sub-value at key ``name`` as a variant; SQL NULL when the key is absent."""
     return F.try_variant_get(v, f"$.{name}", "variant")

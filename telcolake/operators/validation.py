@@ -86,7 +86,7 @@ def validate_records(
     the text is not one JSON value or not an object; it is NULL for valid records.
     With ``parsed_col`` the parsed variant is kept under that name for later steps.
     """
-    parsed = df.withColumn(_PARSED, J.parse(F.col(raw_col)))
+    parsed = J.with_parsed(df, raw_col, _PARSED)
     v = F.col(_PARSED)
     is_object = v.isNotNull() & F.coalesce(J.is_object_text(F.col(raw_col)), F.lit(False))
     errors = [

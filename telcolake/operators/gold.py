@@ -176,9 +176,9 @@ def customer_status_distribution(customers: DataFrame, known: tuple = rules.KNOW
         .groupBy(F.col("status").alias("customer_status"))
         .agg(F.count(F.lit(1)).alias("count_status"))
     )
-    total = F.sum("count_status").over(Window.partitionBy())
-    return counts.select(
-        "customer_status", "count_status", exact_share(F.col("count_status"), total).alias("percentage")
+    total = counts.agg(F.sum("count_status").alias("_total"))
+    return counts.crossJoin(F.broadcast(total)).select(
+        "customer_status", "count_status", exact_share(F.col("count_status"), F.col("_total")).alias("percentage")
     ).orderBy(F.desc("percentage"))
 
 

@@ -82,8 +82,15 @@ def pending_payments_summary(pending: DataFrame) -> DataFrame:
 def share_within_group(mart: DataFrame, keys: list, measure: str, out: str = "share") -> DataFrame:
     """Each row's exact percentage of the ``measure`` total of rows with the same ``keys``.
 
-    NULL keys are equal. With no keys the total is over the whole mart.
+    NULL keys are equal. With no keys the total is over the whole mart, a one-row
+    aggregate broadcast to every row. A mart has one row per group, so a window
+    partition holds at most the groups that share its keys.
     """
+    if not keys:
+        total = mart.agg(F.sum(measure).alias("_total"))
+        return mart.crossJoin(F.broadcast(total)).withColumn(
+            out, exact_share(F.col(measure), F.col("_total"))
+        ).drop("_total")
     w = Window.partitionBy(*[F.col(k) for k in keys])
     return mart.withColumn(out, exact_share(F.col(measure), F.sum(measure).over(w)))
 

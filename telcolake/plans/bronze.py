@@ -23,6 +23,9 @@ from telcolake.sources import dictionaries as Dct
 from telcolake.sources.storage import AppendTable, VersionedTable, new_workspace
 from telcolake.sources.tables import TableFolder
 
+# Up to this many changed deliveries are pushed to the scans as a literal list.
+MAX_LISTED_DELIVERIES = 10000
+
 BRONZE_COLUMNS = (
     "delivery_id", "record_pos", "raw", "record_validated", "validation_error", "record_hash",
     "load_status", "source_file_name", "source_system", "ingestion_timestamp",
@@ -125,10 +128,17 @@ def ingest_deliveries(
     run_id = run_id or uuid.uuid4().hex
     marked = I.mark_changed_deliveries(deliveries, ledger.current())
     changed = marked.filter("changed").select("delivery_id", "source_file_name", "source_system", "landed_at")
-    todo = semi_join_bounded(records, changed, ["delivery_id"])
+    changed_ids = changed.select("delivery_id").limit(MAX_LISTED_DELIVERIES + 1).collect()
+    listed = len(changed_ids) <= MAX_LISTED_DELIVERIES
+    id_filter = F.col("delivery_id").isin([r[0] for r in changed_ids]) if listed else None
+    # A short list of changed deliveries becomes a literal IN filter, which reaches
+    # the Parquet scans of the records and of bronze: row groups of other
+    # deliveries are skipped by their statistics instead of being read and joined.
+    todo = records.filter(id_filter) if listed else semi_join_bounded(records, changed, ["delivery_id"])
     existing = bronze.read()
     if existing is not None:
-        todo = todo.join(existing.select("delivery_id").distinct(), "delivery_id", "left_anti")
+        loaded = existing.filter(id_filter) if listed else existing
+        todo = todo.join(loaded.select("delivery_id").distinct(), "delivery_id", "left_anti")
     # Validation is the costly step: run it once, keep the result (spilling to disk)
     # for the gate and the write, and release it afterwards.
     validated = V.validate_records(spread_thin_input(todo)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -174,3 +184,36 @@ def _bronze_schema(spark: SparkSession):
         "record_hash string, load_status string, source_file_name string, source_system string, "
         "ingestion_timestamp timestamp"
     )
+
+
+def landed_deliveries(files: DataFrame, source_system: str = "S3") -> DataFrame:
+    """Deliveries of landing files: one per file and content, with an id from both."""
+    return files.select(
+        F.xxhash64("source_file_name", "content_md5").alias("delivery_id"),
+        "source_file_name", "content_md5", "landed_at", F.lit(source_system).alias("source_system"),
+    )
+
+
+def ingest_landing_folder(
+    spark: SparkSession,
+    landing_dir: str,
+    ledger: Ledger,
+    bronze: AppendTable,
+    file_format: str = "array",
+    source_system: str = "S3",
+    load_time: _dt.datetime | None = None,
+) -> int:
+    """The daily load straight from a landing folder of JSON array (or JSON Lines) files.
+
+    Digests come from the file contents, so a file rewritten in place is seen as
+    changed; records are read with their positions and loaded by
+    ``ingest_deliveries``. Returns the number of rows appended.
+    """
+    from telcolake.sources.json_files import landed_file_digests, scan_json_array_files, scan_json_lines
+
+    deliveries = landed_deliveries(landed_file_digests(spark, landing_dir), source_system)
+    scan = scan_json_array_files if file_format == "array" else scan_json_lines
+    records = scan(spark, landing_dir).join(
+        deliveries.select("delivery_id", "source_file_name"), "source_file_name", "inner"
+    ).select("delivery_id", "record_pos", "raw")
+    return ingest_deliveries(deliveries, records, ledger, bronze, load_time)

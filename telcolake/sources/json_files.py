@@ -24,7 +24,7 @@ def scan_json_array_files(spark: SparkSession, path: str) -> DataFrame:
     row with NULL ``record_pos`` and its whole text as ``raw``, so the contract
     rejects it instead of it vanishing.
     """
-    files = spark.read.text(path, wholetext=True).select(
+    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("source_file_name"), F.col("value").alias("text")
     )
     elements = F.try_variant_get(J.parse(F.col("text")), "$", "array<variant>")
@@ -47,7 +47,7 @@ def scan_json_lines(spark: SparkSession, path: str) -> DataFrame:
     offset, so no task ever sorts a whole file.
     """
     lines = (
-        spark.read.text(path)
+        spark.read.option("recursiveFileLookup", "true").text(path)
         .select(
             F.col("_metadata.file_path").alias("source_file_name"),
             F.col("_metadata.file_block_start").alias("_block"),
@@ -73,7 +73,7 @@ def landed_file_digests(spark: SparkSession, path: str) -> DataFrame:
 
     The digest is computed on the executors from the file content.
     """
-    return spark.read.format("binaryFile").load(path).select(
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select(
         F.col("path").alias("source_file_name"),
         F.md5(F.col("content")).alias("content_md5"),
         F.col("modificationTime").alias("landed_at"),

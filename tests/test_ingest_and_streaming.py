@@ -84,3 +84,29 @@ def test_stream_matches_batch_load_across_restarts(spark, sf0001, scratch):
     assert sorted(streamed) == sorted(batch)
     totals = {r["source_file_name"]: r for r in counts.read().collect()}
     assert sum(r["valid_count"] + r["invalid_count"] for r in totals.values()) == records.count()
+
+
+def test_landing_folder_load_sees_rewritten_files(spark, scratch):
+    import json
+    import os
+    import time
+
+    from telcolake.plans.bronze import ingest_landing_folder
+
+    landing = (scratch[len("file:"):] if scratch.startswith("file:") else scratch) + "/landing_files"
+    os.makedirs(landing)
+    with open(f"{landing}/a.json", "w") as f:
+        json.dump([record(), record(customer_id=2)], f)
+    with open(f"{landing}/b.json", "w") as f:
+        f.write('[{"foo": "bar"}]')
+    ledger = Ledger(spark, scratch + "/lf_ledger")
+    bronze = bronze_table(spark, scratch + "/lf_bronze")
+    assert ingest_landing_folder(spark, landing, ledger, bronze, load_time=T0) == 2
+    assert ingest_landing_folder(spark, landing, ledger, bronze, load_time=T0 + dt.timedelta(hours=1)) == 0
+    time.sleep(1)
+    with open(f"{landing}/a.json", "w") as f:
+        json.dump([record(customer_id=3)], f)
+    assert ingest_landing_folder(spark, landing, ledger, bronze, load_time=T0 + dt.timedelta(hours=2)) == 1
+    rows = bronze.read().collect()
+    assert sorted(json.loads(r["raw"])["customer_id"] for r in rows) == [1, 2, 3]
+    assert all(r["load_status"] == "loaded" for r in rows)

@@ -36,7 +36,9 @@ def spread_thin_input(df: DataFrame, min_partitions: int | None = None) -> DataF
 
     Large inputs arrive as many file splits and are returned unchanged, so this
     never adds a shuffle at scale; a few large row groups are dealt round-robin
-    over all cores instead of being parsed by one task each.
+    over all cores instead of being parsed by one task each. Apply it to a scan
+    (filters are still pushed below it), not to a plan with joins, whose stages
+    would have to run to report their partition count.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:

@@ -126,6 +126,7 @@ def ingest_deliveries(
     """
     load_time = load_time or _dt.datetime.now(_dt.timezone.utc)
     run_id = run_id or uuid.uuid4().hex
+    records = spread_thin_input(records)
     marked = I.mark_changed_deliveries(deliveries, ledger.current())
     changed = marked.filter("changed").select("delivery_id", "source_file_name", "source_system", "landed_at")
     changed_ids = changed.select("delivery_id").limit(MAX_LISTED_DELIVERIES + 1).collect()
@@ -141,7 +142,7 @@ def ingest_deliveries(
         todo = todo.join(loaded.select("delivery_id").distinct(), "delivery_id", "left_anti")
     # Validation is the costly step: run it once, keep the result (spilling to disk)
     # for the gate and the write, and release it afterwards.
-    validated = V.validate_records(spread_thin_input(todo)).persist(StorageLevel.MEMORY_AND_DISK)
+    validated = V.validate_records(todo).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         gated = V.gate_batch_on_valid(validated)
         with_meta = gated.join(changed, "delivery_id", "inner")

@@ -2,10 +2,12 @@
 
 Ids and contact values form a bipartite graph. Components are found by
 alternating minimum-label propagation: every contact takes the smallest label of
-its ids, then every id the smallest label of its contacts, until no label
-changes. Each step is a grouped ``min`` with partial aggregation, so a contact
-shared by a large share of the ids never materialises the pairs between them.
-Lineage is cut with reliable checkpoints in the session's checkpoint folder.
+its ids, then every id the smallest label of its contacts, and every id then
+jumps to its label's label, until no label changes. Each step is a grouped
+``min`` with partial aggregation, so a contact shared by a large share of the
+ids never materialises the pairs between them; joins on a label shared by a
+large component are split by adaptive execution. Lineage is cut with reliable
+checkpoints in the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -38,10 +40,19 @@ def connected_components(edges: DataFrame, node: str = "customer_id", via: str =
         via_label = edges.join(labels, node).groupBy(via).agg(F.min("label").alias("vlabel"))
         proposed = edges.join(via_label, via).groupBy(node).agg(F.min("vlabel").alias("new_label"))
         candidate = F.coalesce("new_label", "label")
-        updated = labels.join(proposed, node, "left").select(
+        stepped = labels.join(proposed, node, "left").select(
             node,
             F.least(F.col("label"), candidate).alias("label"),
             (candidate < F.col("label")).alias("_changed"),
+        )
+        # Pointer jumping: a label is itself a node of the same component, so a
+        # node may take its label's label. Long chains then settle in a number of
+        # rounds that grows with the logarithm of their length.
+        parents = stepped.select(F.col(node).alias("label"), F.col("label").alias("_jump"))
+        updated = stepped.join(parents, "label", "left").select(
+            node,
+            F.least(F.col("label"), F.coalesce("_jump", "label")).alias("label"),
+            (F.col("_changed") | (F.coalesce("_jump", "label") < F.col("label"))).alias("_changed"),
         ).checkpoint()
         changed = updated.filter("_changed").limit(1).count()
         labels = updated.drop("_changed")

@@ -169,3 +169,11 @@ def test_churn_classifier_scores_every_customer(spark, sf001):
     accuracy = sum((r["predicted_churn"] == (r["label"] == 1.0)) for r in train) / len(train)
     base_rate = sum(r["label"] for r in train) / len(train)
     assert accuracy >= max(base_rate, 1 - base_rate) - 0.02
+
+
+def test_identity_long_chain_converges(spark):
+    n = 300
+    rows = [(i, f"e{i - i % 2}@x.co", f"{1000000 + i + i % 2}") for i in range(n)]
+    df = spark.createDataFrame(rows, "customer_id bigint, email string, phone_number string")
+    got = {r[0]: (r[1], r[2]) for r in linked_customer_identities(df).collect()}
+    assert got == {i: (0, n) for i in range(n)}

@@ -27,6 +27,11 @@ JOBS = {
 }
 for _name in gold.G.MARTS:
     JOBS[_name] = getattr(gold, _name)
+for _name in ("top_service_bundles", "top_cities_by_revenue", "top_revenue_segments", "top_cities_by_customers",
+              "top_plan_operator_pairs", "revenue_by_country", "customers_by_country", "monthly_acquisition_summary",
+              "operator_acquisition_summary", "pending_payments_summary", "credit_segment_shares",
+              "age_group_shares_by_plan", "age_group_shares_by_country_operator", "credit_score_failure_correlation"):
+    JOBS[_name] = getattr(gold, _name)
 
 SQL = oracle_queries()
 

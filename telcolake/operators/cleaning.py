@@ -12,7 +12,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telcolake.functions.text import title_case, title_trim
+from telcolake.functions.text import title_trim
 from telcolake.sources.dictionaries import LookupSpec, apply_lookups
 
 
@@ -131,13 +131,3 @@ def assign_bands(col: Column, bands, default=None) -> Column:
         expr = F.when(cond, F.lit(b.label)) if expr is None else expr.when(cond, F.lit(b.label))
     return expr.otherwise(F.lit(default)) if default is not None else expr
 
-
-__all__ = [
-    "Standardizer",
-    "CUSTOMER_STANDARDIZERS",
-    "BRAND_STANDARDIZER",
-    "standardize",
-    "restrict_to_domain",
-    "assign_bands",
-    "title_case",
-]

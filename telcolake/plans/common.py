@@ -101,6 +101,19 @@ def clean_typed_tables(
     return CleanedTables(typed, dictionary, as_of)
 
 
+def run_concurrently(fn, items, concurrency: int = 4) -> list:
+    """``[fn(item) for item in items]`` with up to ``concurrency`` Spark jobs submitted at once.
+
+    For independent table writes and counts: the scheduler shares the executors
+    between the jobs, so small jobs stop waiting for each other.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    items = list(items)
+    with ThreadPoolExecutor(max_workers=max(1, min(concurrency, len(items) or 1))) as pool:
+        return list(pool.map(fn, items))
+
+
 def typed_tables(folder: TableFolder) -> dict:
     return {
         name: folder.read(name)

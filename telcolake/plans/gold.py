@@ -8,7 +8,7 @@ from telcolake.operators import gold as G
 from telcolake.operators import churn as Ch
 from telcolake.operators import reports as R
 from telcolake.operators.identity import linked_customer_identities as link_identities
-from telcolake.plans.common import CleanedTables, cleaned_from_folder
+from telcolake.plans.common import CleanedTables, cleaned_from_folder, run_concurrently
 from telcolake.plans.silver import table_counts
 from telcolake.sources.storage import Warehouse, new_workspace
 from telcolake.sources.tables import TableFolder
@@ -57,17 +57,11 @@ def write_gold_layer(cleaned: CleanedTables, warehouse: Warehouse, concurrency:
 
     Callers should pass cleaned tables read from storage, so that every mart
     scans them instead of recomputing the cleaning. Marts are independent, so up
-    to ``concurrency`` of them are submitted as Spark jobs at once and the
-    scheduler shares the executors between them.
+    to ``concurrency`` of them are submitted as Spark jobs at once.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    def write(name: str) -> DataFrame:
-        return warehouse.replace("gold", name, build_mart(name, cleaned))
-
-    with ThreadPoolExecutor(max_workers=concurrency) as pool:
-        written = dict(zip(G.MARTS, pool.map(write, G.MARTS)))
-    return written
+    names = list(G.MARTS)
+    written = run_concurrently(lambda n: warehouse.replace("gold", n, build_mart(n, cleaned)), names, concurrency)
+    return dict(zip(names, written))
 
 
 def read_cleaned(warehouse: Warehouse) -> CleanedTables:
@@ -82,9 +76,8 @@ def read_cleaned(warehouse: Warehouse) -> CleanedTables:
 def build_gold_layer(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Write the cleaned tables once, then all twenty marts from them; one row per mart."""
     warehouse = Warehouse(spark, warehouse_root or new_workspace(spark, "gold"))
-    cleaned = cleaned_from_folder(spark, tables_dir)
-    for name, df in cleaned.by_name().items():
-        warehouse.replace("cleaned", name, df)
+    cleaned = cleaned_from_folder(spark, tables_dir).by_name()
+    run_concurrently(lambda n: warehouse.replace("cleaned", n, cleaned[n]), list(cleaned))
     written = write_gold_layer(read_cleaned(warehouse), warehouse)
     return table_counts(written)
 

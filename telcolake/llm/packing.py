@@ -19,6 +19,7 @@ from telcolake.llm.tokens import tokenizer, tokenizer_file
 from telcolake.sources.tables import read_table
 
 END_ID = 0
+ROWS = 2500  # documents handled at once
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
 PLACE_SCHEMA = "length long, first_rank long, end_rank long, first_sequence long, per_sequence long, first_offset long"
@@ -32,8 +33,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, wit
     """
     def cut(frames):
         for frame in frames:
-            for at in range(0, len(frame), 500):
-                part, rows = frame.iloc[at:at + 500], []
+            for at in range(0, len(frame), ROWS):
+                part, rows = frame.iloc[at:at + ROWS], []
                 texts = [t if isinstance(t, str) else "" for t in part["text"]]
                 for doc_id, ids in zip(part["doc_id"], tokenizer(tokenizer_path).encode(texts)):
                     ids = np.append(ids, END_ID).astype("<u4")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 # Labelled rows that a classifier is fitted on, at most; taken by a hash of the id.
 MAX_LABELLED = 20_000
+CHANCE = 4.0
 _SYMBOLS = b"#$%&*|!{}<>[]=~^_\\/+@"
 _CAPITALS = bytes(range(65, 91))
 _DIGITS = b"0123456789"
@@ -58,7 +59,8 @@ def labelled_sample(labels: DataFrame, label: Column, most: int = MAX_LABELLED)
 def lexicon_of(texts: DataFrame, classes: int, words: int = 400) -> dict:
     """For each class the ``words`` words that mark it best, with their log odds in every class.
 
-    ``texts`` are labelled rows ``text, label``; a word counts once per text.
+    ``texts`` are labelled rows ``text, label``; a word counts once per text. Words that a class has no oftener than
+    chance would give, within ``CHANCE`` standard deviations, say nothing about new texts and are left out.
     """
     split = F.array_distinct(F.split(F.lower(F.coalesce(F.col("text"), F.lit(""))), r"[\x20\x09-\x0D]+"))
     of_class = [F.count(F.when(F.col("label") == k, 1)).alias(f"n{k}") for k in range(classes)]
@@ -68,7 +70,7 @@ def lexicon_of(texts: DataFrame, classes: int, words: int = 400) -> dict:
     chosen: dict = {}
     for k in range(classes):
         excess = (F.col(f"n{k}") - seen * total[k] / everything) / F.sqrt(seen * max(total[k], 1) / everything + 1)
-        for row in counts.orderBy(excess.desc(), "word").limit(words).collect():
+        for row in counts.filter(excess > CHANCE).orderBy(excess.desc(), "word").limit(words).collect():
             inside = [(row[f"n{j}"] + 0.5) / (total[j] + 1) for j in range(classes)]
             outside = [(sum(row[1:]) - row[f"n{j}"] + 0.5) / (sum(total) - total[j] + 1) for j in range(classes)]
             chosen[row["word"].encode().lower()] = np.log(np.array(inside) / np.array(outside))

@@ -23,7 +23,7 @@ from telcolake.sources.tables import read_table
 END_ID = 0
 LONGEST = 20  # bits of a code; the decoding table has 2^LONGEST entries
 SEGMENT = 256
-ROWS = 500  # documents handled at once
+ROWS = 1500  # documents handled at once
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST) -> np.ndarray:
@@ -114,14 +114,20 @@ class Codebook:
 
 
 def token_ids(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """``doc_id`` and the ``ids`` of each whole text with the end id; of a NULL or empty text, the end id alone."""
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        texts = [t if isinstance(t, str) else "" for t in texts]
-        found = [x for at in range(0, len(texts), ROWS) for x in tokenizer(tokenizer_path).encode(texts[at:at + ROWS])]
-        return pd.Series([np.append(x, END_ID).astype("i4") for x in found], dtype=object)
+    """``doc_id`` and the ``ids`` of each whole text with the end id, as little-endian 32-bit integers in one value.
 
-    return docs.select(F.col("doc_id").cast("long"), encode("text").alias("ids"))
+    A NULL or empty text has the end id alone.
+    """
+    def encode(frames):
+        for frame in frames:
+            for at in range(0, len(frame), ROWS):
+                part = frame.iloc[at:at + ROWS]
+                found = tokenizer(tokenizer_path).encode([t if isinstance(t, str) else "" for t in part["text"]])
+                yield pd.DataFrame({
+                    "doc_id": part["doc_id"].astype("Int64").to_numpy(),
+                    "ids": [np.append(x, END_ID).astype("<u4").tobytes() for x in found]})
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(encode, "doc_id long, ids binary")
 
 
 def id_counts(tokens: DataFrame) -> DataFrame:
@@ -129,8 +135,8 @@ def id_counts(tokens: DataFrame) -> DataFrame:
     def count(frames):
         total = np.zeros(0, np.int64)
         for frame in frames:
-            if len(frame):
-                own = np.bincount(np.concatenate(frame["ids"].to_list()), minlength=len(total))
+            for at in range(0, len(frame), ROWS):
+                own = np.bincount(np.frombuffer(b"".join(frame["ids"].iloc[at:at + ROWS]), "<u4"), minlength=len(total))
                 own[:len(total)] += total
                 total = own
         seen = np.flatnonzero(total)
@@ -141,22 +147,29 @@ def id_counts(tokens: DataFrame) -> DataFrame:
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str) -> None:
     """Write the token ids of ``docs`` to a new ``folder``. Rows that repeat an id follow one another."""
+    spark = docs.sparkSession
     tokens = stored(token_ids(docs, tokenizer_path), "token-ids", "zstd")
     counts = id_counts(tokens).toPandas().sort_values("id")  # no longer than the tokenizer's vocabulary
     ids, lengths = counts["id"].to_numpy(np.int64), code_lengths(counts["n"].to_numpy())
-    docs.sparkSession.createDataFrame(
+    spark.createDataFrame(
         pd.DataFrame({"id": ids, "bits": lengths}), "id int, bits int").coalesce(1).write.parquet(f"{folder}/codebook")
     book = Codebook(ids, lengths)
 
+    # Each file takes a range of ids. The ranges are set beforehand, so that nothing is encoded only to find them.
+    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ends = tokens.agg(F.percentile_approx("doc_id", [i / files for i in range(1, files)] or [1.0], 100_000)).first()[0]
+    ends = np.array(ends or [], np.int64)
+
     def encode(frames):
         for frame in frames:
-            coded = [book.encode(x) for x in frame["ids"]]
+            coded = [book.encode(np.frombuffer(x, "<u4")) for x in frame["ids"]]
+            number = np.searchsorted(ends, frame["doc_id"].fillna(np.iinfo(np.int64).min).astype("int64"))
             yield pd.DataFrame({
-                "doc_id": frame["doc_id"].astype("Int64"), "n_tokens": frame["ids"].map(len),
+                "file": number.astype("i4"), "doc_id": frame["doc_id"].astype("Int64"), "n_tokens": frame["ids"].map(len) // 4,
                 "bits": [b for b, _ in coded], "segments": [s for _, s in coded]})
 
-    coded = tokens.mapInPandas(encode, "doc_id long, n_tokens long, bits binary, segments array<long>")
-    coded.repartitionByRange("doc_id").sortWithinPartitions("doc_id").write.parquet(f"{folder}/blocks")
+    coded = tokens.mapInPandas(encode, "file int, doc_id long, n_tokens long, bits binary, segments array<long>")
+    coded.repartitionById(len(ends) + 1, "file").drop("file").sortWithinPartitions("doc_id").write.parquet(f"{folder}/blocks")
 
 
 def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
@@ -188,6 +201,6 @@ def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the folder's ``documents`` to token files, read them back, and tell where each document's ids lie."""
     folder = new_workspace(spark, "token-files")
     write_token_files(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), folder)
-    found = read_token_files(spark, folder, with_ids=False).drop("ids")
+    found = stored(read_token_files(spark, folder, with_ids=False).drop("ids"), "token-places")
     return with_running_total(found, ["doc_id", "n_tokens", "ids_crc32"], "n_tokens", "start").select(
         "doc_id", "start", "n_tokens", "ids_crc32")

@@ -16,7 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Pieces that a worker remembers; the first it meets hold all common words.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
+AT_ONCE = 10_000
 
 _CUT = "\x00"
 _MARKS = r"([\pL\pN])([.,:;!?|*#$%&])"
@@ -43,7 +44,8 @@ class PieceTokenizer:
         """The place of each piece in the remembered ids."""
         new = [p for p in pieces if p not in self._known]
         if new:
-            ids = [e.ids for e in self._library.encode_batch_fast(new, add_special_tokens=False)]
+            ids = [e.ids for at in range(0, len(new), AT_ONCE)
+                   for e in self._library.encode_batch_fast(new[at:at + AT_ONCE], add_special_tokens=False)]
             lengths = np.fromiter(map(len, ids), np.int32, len(ids))
             first = len(self._ids)
             self._known.update(zip(new, range(len(self._known), len(self._known) + len(new))))

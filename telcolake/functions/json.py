@@ -16,9 +16,16 @@ _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 def parse(raw: Column) -> Column:
     """Parse JSON text into a variant; NULL when the text is not one JSON value.
 
-    Text with a repeated object key is rejected too.
+    Text with a repeated object key is rejected too. The parser itself ignores what follows a value, so the text is
+    read as the first element of an array whose second and last element is a mark.
     """
-    return F.try_parse_json(raw)
+    closed = F.try_parse_json(F.concat(F.lit("["), raw, F.lit(',"end"]')))
+
+    def only(v: Column) -> Column:
+        marked = (F.try_variant_get(v, "$[1]", "string") == "end") & F.try_variant_get(v, "$[2]", "variant").isNull()
+        return F.when(marked, F.try_variant_get(v, "$[0]", "variant"))
+
+    return F.transform(F.array(closed), only)[0]
 
 
 def with_parsed(df, raw_col: str, out: str):
@@ -139,9 +146,7 @@ def decimal_value(v: Column, precision: int = 12, scale: int = 2) -> Column:
     from telcolake.functions.numbers import decimal_from_text
 
     t = json_type(v)
-    as_number = F.round(F.try_variant_get(v, "$", "decimal(38,10)"), scale).try_cast(
-        f"decimal({precision},{scale})"
-    )
+    as_number = F.try_variant_get(v, "$", f"decimal({precision},{scale})")
     as_text = decimal_from_text(F.try_variant_get(v, "$", "string"), precision, scale)
     return F.when(type_is_number(t), as_number).when(type_is_string(t), as_text)
 

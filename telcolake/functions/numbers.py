@@ -50,5 +50,4 @@ def exact_mean(total: Column, count: Column, scale: int = 2) -> Column:
 
 def decimal_from_text(col: Column, precision: int = 12, scale: int = 2) -> Column:
     """A plain decimal text rounded half away from zero to ``scale`` places, else NULL."""
-    wide = F.when(col.rlike(PLAIN_DECIMAL_PATTERN), col).try_cast("decimal(38,10)")
-    return F.round(wide, scale).try_cast(f"decimal({precision},{scale})")
+    return F.when(col.rlike(PLAIN_DECIMAL_PATTERN), col).try_cast(f"decimal({precision},{scale})")

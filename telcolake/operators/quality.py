@@ -142,9 +142,14 @@ class QualityCheckFailed(AssertionError):
     """At least one quality check found violating rows."""
 
 
-def require_passed(report: DataFrame) -> None:
-    """Raise when any check of a (materialised) report failed."""
-    failed = report.filter(~F.col("passed")).limit(20).collect()
+def require_passed(report: DataFrame, refreshed: tuple = ()) -> None:
+    """Raise when any check of a (materialised) report failed.
+
+    Tables named in ``refreshed`` are kept incrementally: they may hold rows of customers that have since left the
+    dimension, so their relationship checks are reported but do not fail the run.
+    """
+    expected = F.col("table_name").isin(*refreshed) & (F.col("check_name") == "relationships")
+    failed = report.filter(~F.col("passed") & ~expected).limit(20).collect()
     if failed:
         names = ", ".join(f"{r['table_name']}.{r['column_name']}:{r['check_name']}={r['failures']}" for r in failed)
         raise QualityCheckFailed(f"quality checks failed: {names}")

@@ -90,7 +90,7 @@ def checked_mapping_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 class Ledger:
-    """Digests recorded by loads: an optional read-only history plus an append-only table."""
+    """What loads have recorded: digests by file name, with an optional read-only history, and deliveries seen."""
 
     def __init__(self, spark: SparkSession, root: str, history: DataFrame | None = None):
         self.table = AppendTable(spark, root)
@@ -100,12 +100,21 @@ class Ledger:
         own = self.table.read()
         if own is None:
             return self.history
+        own = own.filter("delivery_id IS NULL").drop("delivery_id")
         if self.history is None:
             return own
         return self.history.unionByName(own)
 
-    def record(self, rows: DataFrame) -> None:
-        self.table.append(rows.select("source_file_name", "content_md5", "recorded_at"))
+    def unseen(self, deliveries: DataFrame) -> DataFrame:
+        """Deliveries that no finished load has looked at, whether it loaded or skipped them."""
+        seen = self.table.read()
+        return deliveries if seen is None else deliveries.join(
+            seen.select("delivery_id").dropna().distinct(), "delivery_id", "left_anti")
+
+    def record(self, rows: DataFrame, deliveries: DataFrame) -> None:
+        """Add digests and the deliveries they came from, in one append, so a failed load records neither."""
+        digests = rows.select("source_file_name", "content_md5", "recorded_at", F.lit(None).cast("long").alias("delivery_id"))
+        self.table.append(digests.unionByName(deliveries.select("delivery_id"), allowMissingColumns=True))
 
 
 def ingest_deliveries(
@@ -122,11 +131,14 @@ def ingest_deliveries(
     changed delivery without a valid record loads nothing; otherwise all its
     records load, valid and rejected, with audit columns. Deliveries already in
     bronze are skipped, so re-running after a failure never duplicates rows. The
-    ledger learns the digests in force only after the bronze write.
+    ledger learns the digests in force only after the bronze write. Deliveries that
+    an earlier load has seen are left out first: a later digest of the same file
+    name must not make an old delivery look changed.
     """
     load_time = load_time or _dt.datetime.now(_dt.timezone.utc)
     run_id = run_id or uuid.uuid4().hex
     records = spread_thin_input(records)
+    deliveries = ledger.unseen(deliveries)
     marked = I.mark_changed_deliveries(deliveries, ledger.current())
     changed = marked.filter("changed").select("delivery_id", "source_file_name", "source_system", "landed_at")
     changed_ids = changed.select("delivery_id").limit(MAX_LISTED_DELIVERIES + 1).collect()
@@ -153,7 +165,7 @@ def ingest_deliveries(
             bronze.append(out)
     finally:
         validated.unpersist()
-    ledger.record(I.digests_after(deliveries, load_time))
+    ledger.record(I.digests_after(deliveries, load_time), deliveries)
     return appended
 
 
@@ -188,9 +200,9 @@ def _bronze_schema(spark: SparkSession):
 
 
 def landed_deliveries(files: DataFrame, source_system: str = "S3") -> DataFrame:
-    """Deliveries of landing files: one per file and content, with an id from both."""
+    """Deliveries of landing files: one per file, content and landing time, with an id from all three."""
     return files.select(
-        F.xxhash64("source_file_name", "content_md5").alias("delivery_id"),
+        F.xxhash64("source_file_name", "content_md5", "landed_at").alias("delivery_id"),
         "source_file_name", "content_md5", "landed_at", F.lit(source_system).alias("source_system"),
     )
 

@@ -140,13 +140,14 @@ def cleaned_quality_report(tables: dict) -> DataFrame:
 def build_cleaned_layer(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Run the cleaning job over a folder's typed tables, then its quality report; one row per table.
 
-    The report is written as a table; the run fails if any check fails.
+    The report is written as a table; the run fails if any check
+    fails, but for customers that rows of earlier refreshes have outlived.
     """
     folder = TableFolder(spark, tables_dir)
     warehouse = Warehouse(spark, warehouse_root or new_workspace(spark, "cleaned"))
     written = write_cleaned_layer(typed_tables(folder), folder.variant_dictionaries, warehouse)
     report = warehouse.replace("quality", "quality_report_cleaned", cleaned_quality_report(written))
-    Q.require_passed(report)
+    Q.require_passed(report, refreshed=tuple(INCREMENTAL_CHILDREN))
     return table_counts(written)
 
 

@@ -39,9 +39,9 @@ def scan_json_array_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per non-blank line of JSON Lines files under ``path``, text kept as landed.
+    """One row per line of JSON Lines files under ``path``, text kept as landed, blank lines too.
 
-    ``record_pos`` is the 0-based position among a file's non-blank lines. Large
+    ``record_pos`` is the 0-based position among a file's lines. Large
     files are split across tasks: each split numbers its own lines, and only the
     small table of per-split line counts is ordered per file to find each split's
     offset, so no task ever sorts a whole file.
@@ -53,7 +53,6 @@ def scan_json_lines(spark: SparkSession, path: str) -> DataFrame:
             F.col("_metadata.file_block_start").alias("_block"),
             F.col("value").alias("raw"),
         )
-        .filter(F.trim(F.col("raw")) != "")
         .withColumn("_id", F.monotonically_increasing_id())
     )
     splits = lines.groupBy("source_file_name", "_block").agg(
@@ -74,7 +73,7 @@ def landed_file_digests(spark: SparkSession, path: str) -> DataFrame:
     The digest is computed on the executors from the file content.
     """
     return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select(
-        F.col("path").alias("source_file_name"),
+        F.col("_metadata.file_path").alias("source_file_name"),  # spelt as the record scans spell it
         F.md5(F.col("content")).alias("content_md5"),
         F.col("modificationTime").alias("landed_at"),
     )

@@ -11,7 +11,6 @@ commit and on the jobs skipping rows that are already present.
 from __future__ import annotations
 
 import datetime as _dt
-import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -31,22 +30,16 @@ _VERSION_LOG_SCHEMA = StructType(
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
-    Taken from the session's ``spark.checkpoint.dir``. Only a local session with
-    no such setting gets a fresh folder of its own, which also becomes its
-    checkpoint folder; on a cluster the setting is required.
+    Taken from the session's ``spark.checkpoint.dir``. Without that setting it lies in
+    the session's warehouse, which every executor reaches too.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
+    current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    if sc.master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="telcolake-")
-        sc.setCheckpointDir(folder)
-        return folder
-    raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/telcolake-shared"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

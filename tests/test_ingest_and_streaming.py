@@ -43,6 +43,17 @@ def test_three_scenarios(spark, scratch):
     assert bronze.read().count() == 2
 
 
+def test_a_rerun_does_not_load_what_was_skipped(spark, scratch):
+    deliveries = _deliveries(spark, [(1, "f.json", "A", 1), (2, "f.json", "B", 2)])
+    records = spark.createDataFrame(
+        landed_rows(record(), delivery_id=1) + landed_rows(record(age=33), delivery_id=2), LANDED_SCHEMA)
+    ledger = Ledger(spark, scratch + "/rerun_ledger", history=spark.createDataFrame([("f.json", "A", T0)], LEDGER_SCHEMA))
+    bronze = bronze_table(spark, scratch + "/rerun_bronze")
+    runs = [ingest_deliveries(deliveries, records, ledger, bronze, load_time=T0 + dt.timedelta(days=d)) for d in (1, 2, 3)]
+    assert runs == [1, 0, 0]
+    assert [r["delivery_id"] for r in bronze.read().collect()] == [2]
+
+
 def test_changed_deliveries_follow_landing_order(spark):
     deliveries = _deliveries(spark, [(1, "f", "A", 1), (2, "f", "A", 2), (3, "f", "B", 3), (4, "F", "B", 0),
                                      (5, "g", "C", 5)])
@@ -95,7 +106,7 @@ def test_landing_folder_load_sees_rewritten_files(spark, scratch):
 
     landing = (scratch[len("file:"):] if scratch.startswith("file:") else scratch) + "/landing_files"
     os.makedirs(landing)
-    with open(f"{landing}/a.json", "w") as f:
+    with open(f"{landing}/a b.json", "w") as f:
         json.dump([record(), record(customer_id=2)], f)
     with open(f"{landing}/b.json", "w") as f:
         f.write('[{"foo": "bar"}]')
@@ -104,9 +115,9 @@ def test_landing_folder_load_sees_rewritten_files(spark, scratch):
     assert ingest_landing_folder(spark, landing, ledger, bronze, load_time=T0) == 2
     assert ingest_landing_folder(spark, landing, ledger, bronze, load_time=T0 + dt.timedelta(hours=1)) == 0
     time.sleep(1)
-    with open(f"{landing}/a.json", "w") as f:
+    with open(f"{landing}/a b.json", "w") as f:
         json.dump([record(customer_id=3)], f)
     assert ingest_landing_folder(spark, landing, ledger, bronze, load_time=T0 + dt.timedelta(hours=2)) == 1
     rows = bronze.read().collect()
-    assert sorted(json.loads(r["raw"])["customer_id"] for r in rows) == [1, 2, 3]
+    assert sorted(json.loads(r["raw"])["customer_id"] for r in rows) == [2, 3, 4711]
     assert all(r["load_status"] == "loaded" for r in rows)

@@ -63,7 +63,7 @@ def test_silver_customers_maps_exact_spellings(spark, seed):
     assert [r["record_pos"] for r in rows] == [0, 1, 2, 4, 5]
     base = rows[0]
     assert (base["country"], base["city"], base["operator"], base["plan_type"], base["status"]) == (
-        "Us", "Ny", "T-Mobile", "Prepago", "active")
+        "Peru", "Arequipa", "Claro", "Control", "active")
     assert rows[1]["country"] == "Chile" and rows[2]["country"] == "Cl"
     assert rows[3]["customer_id"] == 7
     assert rows[4]["registration_date"] == dt.date(1970, 3, 5)
@@ -195,3 +195,10 @@ def test_exact_median_interpolates(spark):
                                "k string, v decimal(12,2)")
     got = {r["k"]: r["median"] for r in G.exact_median(df, ["k"], "v").collect()}
     assert got["a"] == pytest.approx(1.015) and got["b"] == 3.0
+
+
+def test_amounts_are_rounded_once(spark):
+    bills = [12.344999999999999, "12.344999999999999", 12.345, "12.345", -0.005]
+    parsed = _parsed(spark, *[record(monthly_bill_usd=b) for b in bills])
+    rows = S.silver_billing(parsed).orderBy("record_pos").collect()
+    assert [str(r["monthly_bill_usd"]) for r in rows] == ["12.34", "12.34", "12.35", "12.35", "-0.01"]

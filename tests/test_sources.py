@@ -36,7 +36,8 @@ def test_json_lines_positions(spark, scratch):
             if i == 2:
                 f.write("\n")
     rows = scan_json_lines(spark, folder).collect()
-    assert sorted((r["record_pos"], json.loads(r["raw"])["customer_id"]) for r in rows) == [(i, i) for i in range(5)]
+    found = sorted((r["record_pos"], json.loads(r["raw"])["customer_id"] if r["raw"] else None) for r in rows)
+    assert found == [(0, 0), (1, 1), (2, 2), (3, None), (4, 3), (5, 4)]  # the blank line stays, to be rejected
 
 
 def test_digests_skip_recorded_files(spark, scratch):

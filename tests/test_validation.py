@@ -115,3 +115,10 @@ def test_gate_keeps_whole_batches_with_a_valid_record(spark):
     assert sorted((r["delivery_id"], r["record_pos"], r["record_validated"]) for r in gated) == [
         (1, 0, True), (1, 1, False)
     ]
+
+
+@pytest.mark.parametrize("raw", ['{} later', '{}{}', '{}}', '{},{}'])
+def test_a_record_is_exactly_one_json_value(spark, raw):
+    text = json.dumps(record())
+    out = _validate(spark, raw.replace("{}", text), text + "  ")  # white space may follow
+    assert (out[0]["record_validated"], out[1]["record_validated"]) == (False, True)

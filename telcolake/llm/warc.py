@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from telcolake.llm.common import let
+
 _HIDDEN = re.compile(r"<!--.*?-->|<(script|style|template|noscript|svg|head)\b.*?</\1\s*>", re.S | re.I)
 _BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|blockquote|pre)\b[^>]*>", re.I)
 _TAG = re.compile(r"</?[a-zA-Z!][^>]*>")
@@ -36,9 +38,12 @@ def parsed_responses(records: DataFrame, record: str = "record") -> DataFrame:
 
     Rows whose record is NULL, of another type or without an id are left out, as they have no derivatives.
     """
-    parts = F.split(F.col(record), "\r\n\r\n", 3)
+    # Read once in a generator, below which no filter is pushed with a copy of this work.
+    read = let(F.split(F.col(record), "\r\n\r\n", 3), lambda parts: F.struct(
+        parts.alias("parts"), header_map(parts[0]).alias("warc")))
     return (
-        records.withColumn("_parts", parts).withColumn("warc", header_map(F.col("_parts")[0]))
+        records.select("*", F.explode(F.array(read)).alias("_read"))
+        .withColumn("warc", F.col("_read.warc")).withColumn("_parts", F.col("_read.parts")).drop("_read")
         .filter((F.lower(F.col("warc")["warc-type"]) == "response") & F.col("warc")["warc-record-id"].isNotNull())
         .withColumn("http_header", F.coalesce(F.get("_parts", F.lit(1)), F.lit("")))
         .withColumn("http", header_map(F.col("http_header")))

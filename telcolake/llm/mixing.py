@@ -48,28 +48,35 @@ def mixing_rates(posteriors: DataFrame, targets: list, tolerance: float = 1e-3,
     """``posteriors`` with a nonnegative ``rate`` per document.
 
     The mixture is as large as the corpus allows for its best supplied domain at rate 1. Each step is one sum over
-    all documents; rates follow from the few steps taken, so they are never stored in between. The step is scaled
-    by how domains overlap, which leaves few steps to take. Stops when every domain is within ``tolerance`` of its
-    target, or no longer nears it because no nonnegative rates reach it. Empty tables give empty results.
+    all documents; rates follow from the few steps taken, so they are never stored in between. A step is scaled by
+    how domains overlap in the documents whose rate is above 0, as only those still answer to it, and is halved if
+    it leads away from the targets. Stops when every domain is within ``tolerance`` of its target, or no longer
+    nears it because no nonnegative rates reach it. Empty tables give empty results.
     """
-    k, p = len(targets), F.col("posterior")
+    k, p, words, rate = len(targets), F.col("posterior"), F.col("words"), F.col("rate")
     share = np.array(targets, float) / sum(targets)
-    overlap = posteriors.agg(*[F.sum(F.col("words") * p[i] * p[j]) for i in range(k) for j in range(k)]).first()
-    if overlap[0] is None:
-        return posteriors.withColumn("rate", F.lit(1.0))
-    overlap = np.array(overlap, float).reshape(k, k)
-    supplied = overlap.sum(axis=1)
-    best = int(np.argmax(np.where(share > 0, supplied, -1)))
-    goal = share * supplied[best] / share[best]
-    scale, steps, last = np.linalg.pinv(overlap, rcond=1e-9), [], np.inf
-    while len(steps) < most_steps:
-        rate = _rate(steps, p)
-        now = np.array(posteriors.agg(*[F.sum(F.col("words") * rate * p[i]) for i in range(k)]).first(), float)
-        error = np.abs(now - goal).max() / goal.sum()
-        if error <= tolerance * share[share > 0].min() or error > 0.999 * last:
+    answering = F.when(rate > 0, words).otherwise(0)
+    sums = [F.sum(words * rate * p[i]) for i in range(k)] + [F.sum(answering * p[i] * p[j]) for i in range(k) for j in range(k)]
+    goal, steps, last, halved = None, [], np.inf, 0
+    for _ in range(most_steps):
+        found = posteriors.select("words", "posterior", _rate(steps, p).alias("rate")).agg(*sums).first()
+        if found[0] is None:
+            break
+        now, overlap = np.array(found[:k], float), np.array(found[k:], float).reshape(k, k)
+        if goal is None:
+            best = int(np.argmax(np.where(share > 0, now, -1)))
+            goal = share * now[best] / share[best]
+        if np.abs(now - goal).max() <= tolerance * share[share > 0].min() * goal.sum():
+            break
+        distance = np.linalg.norm(now - goal)
+        if distance < 0.999 * last:
+            steps.append(np.linalg.pinv(overlap, rcond=1e-9) @ (now - goal))
+            last, halved = distance, 0
+        elif halved < 5:
+            steps[-1], halved = steps[-1] / 2, halved + 1
+        else:
+            steps.pop()
             break
-        steps.append(scale @ (now - goal))
-        last = error
     return posteriors.withColumn("rate", _rate(steps, p))
 
 

@@ -59,8 +59,8 @@ def revenue_by_segment(customers: DataFrame, billing: DataFrame) -> DataFrame:
     )
 
 
-def exact_median(df: DataFrame, keys: list, value: str, out: str = "median") -> DataFrame:
-    """Exact median of ``value`` per group, the mean of the two middle values for even counts.
+def exact_median(df: DataFrame, keys: list, value: str, out: str = "median", mean: str = "mean") -> DataFrame:
+    """Exact median and mean of ``value`` per group; for even counts the median lies between the two middle values.
 
     Values are first counted per (group, value) with partial aggregation, so a
     group's work is bounded by its distinct values, not its rows. A running count
@@ -72,6 +72,7 @@ def exact_median(df: DataFrame, keys: list, value: str, out: str = "median") ->
         {
             "_upto": F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
             "_n": F.sum("_c").over(Window.partitionBy(*keys)),
+            "_total": F.sum(F.col(value) * F.col("_c")).over(Window.partitionBy(*keys)),
         }
     ).withColumn("_from", F.col("_upto") - F.col("_c"))
     lo = F.floor((F.col("_n") - 1) / 2)
@@ -85,22 +86,18 @@ def exact_median(df: DataFrame, keys: list, value: str, out: str = "median") ->
         .agg(
             F.max(F.when(covers_lo, v)).alias("_lo"),
             F.max(F.when(covers_hi, v)).alias("_hi"),
+            (F.max("_total").cast("double") / F.max("_n")).alias(mean),
         )
-        .select(*keys, ((F.col("_lo") + F.col("_hi")) / 2).alias(out))
+        .select(*keys, ((F.col("_lo") + F.col("_hi")) / 2).alias(out), mean)
     )
 
 
 def revenue_stats_by_plan_operator(customers: DataFrame, billing: DataFrame) -> DataFrame:
     """Unrounded mean and exact median bill per plan type and carrier; sorted by keys."""
-    facts = customer_billing_facts(customers, billing)
     keys = ["plan_type", "operator"]
-    means = facts.groupBy(*keys).agg(
-        (F.sum("monthly_bill_usd").cast("double") / F.count("monthly_bill_usd")).alias("avg_revenue")
-    )
-    medians = exact_median(facts, keys, "monthly_bill_usd", "median_revenue")
-    return means.join(medians, [means[k].eqNullSafe(medians[k]) for k in keys], "inner").select(
-        *[means[k] for k in keys], "avg_revenue", "median_revenue"
-    ).orderBy(*keys)
+    stats = exact_median(
+        customer_billing_facts(customers, billing), keys, "monthly_bill_usd", "median_revenue", mean="avg_revenue")
+    return stats.select(*keys, "avg_revenue", "median_revenue").orderBy(*keys)
 
 
 def service_sets(services: DataFrame) -> DataFrame:
@@ -235,18 +232,15 @@ def device_brand_popularity(devices: DataFrame) -> DataFrame:
 def _brand_reach(customers: DataFrame, devices: DataFrame, keys: list) -> DataFrame:
     """Distinct owners per (keys, brand) and their share of the keys' distinct device owners.
 
-    Distinct (keys, brand, customer) triples are reduced first; both counts are
-    aggregates of that reduced set, joined on the keys.
+    Both counts come from one pass over the facts; a group's total is its row without a brand.
     """
     facts = customer_device_facts(customers, devices)
     for k in keys:
         facts = facts.filter(F.col(k).isNotNull())
-    owners = facts.select(*keys, "brand", "customer_id").distinct()
-    per_brand = owners.groupBy(*keys, "brand").agg(F.count(F.lit(1)).alias("user_count"))
-    per_group = (
-        facts.select(*keys, "customer_id").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("_owners"))
-    )
-    return per_brand.join(per_group, keys, "inner").select(
+    reach = facts.groupingSets([[*keys, "brand"], keys], *keys, "brand").agg(
+        F.count_distinct("customer_id").alias("user_count"))
+    owners = F.max(F.when(F.col("brand").isNull(), F.col("user_count"))).over(Window.partitionBy(*keys))
+    return reach.withColumn("_owners", owners).filter(F.col("brand").isNotNull()).select(
         *keys, "brand", "user_count", exact_share(F.col("user_count"), F.col("_owners")).alias("percentage")
     )
 

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 # "Latest" record version: greatest landing time, then file name, then position.
 LATEST_ORDER = ("ingestion_timestamp", "source_file_name", "record_pos")
 
-# A key set with at most this many rows is broadcast to the other side of a join.
-MAX_BROADCAST_ROWS = 2_000_000
-
 
 def keep_latest(df: DataFrame, keys, order=LATEST_ORDER) -> DataFrame:
     """Keep the newest row per key, NULL keys grouping together.
@@ -46,24 +43,6 @@ def spread_thin_input(df: DataFrame, min_partitions: int | None = None) -> DataF
     return df.repartition(target)
 
 
-def bounded_row_count(df: DataFrame, limit: int) -> int:
-    """Number of rows of ``df``, counted only up to ``limit + 1``."""
-    return df.limit(limit + 1).count()
-
-
-def semi_join_bounded(df: DataFrame, keys_df: DataFrame, on: list, how: str = "left_semi",
-                      max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Semi- or anti-join ``df`` to a key set, broadcasting the keys when their count is proven small.
-
-    Larger key sets take a shuffled join, where adaptive execution splits a
-    skewed key across tasks.
-    """
-    keys_df = keys_df.select(*on).distinct()
-    if bounded_row_count(keys_df, max_broadcast_rows) <= max_broadcast_rows:
-        keys_df = F.broadcast(keys_df)
-    return df.join(keys_df, on, how)
-
-
 def keep_referenced(child: DataFrame, parent: DataFrame, key: str = "customer_id") -> DataFrame:
     """Drop child rows whose key has no parent row (orphans).
 

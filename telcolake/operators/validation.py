@@ -14,7 +14,6 @@ from pyspark.sql.types import TimestampType
 
 from telcolake import rules
 from telcolake.functions import json as J
-from telcolake.operators.relational import semi_join_bounded
 
 _PARSED = "_record"
 
@@ -174,4 +173,4 @@ def gate_batch_on_valid(validated: DataFrame, batch_col: str = "delivery_id") ->
     aggregation on the map side), then semi-joined back.
     """
     good = validated.filter("record_validated").select(batch_col).distinct()
-    return semi_join_bounded(validated, good, [batch_col])
+    return validated.join(good, batch_col, "left_semi")

@@ -10,22 +10,18 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telcolake.operators import ingest as I
 from telcolake.operators import silver as S
 from telcolake.operators import validation as V
-from telcolake.operators.relational import semi_join_bounded, spread_thin_input
+from telcolake.operators.relational import spread_thin_input
 from telcolake.plans.common import validated_records
 from telcolake.sources import dictionaries as Dct
 from telcolake.sources.storage import AppendTable, VersionedTable, new_workspace
 from telcolake.sources.tables import TableFolder
 
-# Up to this many changed deliveries are pushed to the scans as a literal list.
-MAX_LISTED_DELIVERIES = 10000
-
 BRONZE_COLUMNS = (
     "delivery_id", "record_pos", "raw", "record_validated", "validation_error", "record_hash",
     "load_status", "source_file_name", "source_system", "ingestion_timestamp",
@@ -141,30 +137,16 @@ def ingest_deliveries(
     deliveries = ledger.unseen(deliveries)
     marked = I.mark_changed_deliveries(deliveries, ledger.current())
     changed = marked.filter("changed").select("delivery_id", "source_file_name", "source_system", "landed_at")
-    changed_ids = changed.select("delivery_id").limit(MAX_LISTED_DELIVERIES + 1).collect()
-    listed = len(changed_ids) <= MAX_LISTED_DELIVERIES
-    id_filter = F.col("delivery_id").isin([r[0] for r in changed_ids]) if listed else None
-    # A short list of changed deliveries becomes a literal IN filter, which reaches
-    # the Parquet scans of the records and of bronze: row groups of other
-    # deliveries are skipped by their statistics instead of being read and joined.
-    todo = records.filter(id_filter) if listed else semi_join_bounded(records, changed, ["delivery_id"])
+    todo = records.join(changed, "delivery_id", "left_semi")
     existing = bronze.read()
     if existing is not None:
-        loaded = existing.filter(id_filter) if listed else existing
-        todo = todo.join(loaded.select("delivery_id").distinct(), "delivery_id", "left_anti")
-    # Validation is the costly step: run it once, keep the result (spilling to disk)
-    # for the gate and the write, and release it afterwards.
-    validated = V.validate_records(todo).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        gated = V.gate_batch_on_valid(validated)
-        with_meta = gated.join(changed, "delivery_id", "inner")
-        rows = V.add_audit_metadata(with_meta, run_id, load_time)
-        out = rows.select(*BRONZE_COLUMNS, "landed_at", "uuid", "pipeline_run_id", "ingest_date")
-        appended = out.count()
-        if appended:
-            bronze.append(out)
-    finally:
-        validated.unpersist()
+        todo = todo.join(existing.select("delivery_id").distinct(), "delivery_id", "left_anti")
+    # Validation is the costly step: its result is written once, for the gate and for the load.
+    staging = new_workspace(records.sparkSession, "validated-records")
+    V.validate_records(todo).write.parquet(staging)
+    gated = V.gate_batch_on_valid(records.sparkSession.read.parquet(staging))
+    rows = V.add_audit_metadata(gated.join(changed, "delivery_id", "inner"), run_id, load_time)
+    appended = bronze.append(rows.select(*BRONZE_COLUMNS, "landed_at", "uuid", "pipeline_run_id", "ingest_date"))
     ledger.record(I.digests_after(deliveries, load_time), deliveries)
     return appended
 

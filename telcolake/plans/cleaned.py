@@ -11,9 +11,8 @@ from telcolake import rules
 from telcolake.operators import cleaned as T
 from telcolake.operators import quality as Q
 from telcolake.operators.incremental import max_timestamp, newer_than, upsert_by_key
-from telcolake.plans.common import cleaned_from_folder, typed_tables
+from telcolake.plans.common import cleaned_from_folder, run_concurrently, typed_tables
 from telcolake.plans.silver import table_counts
-from telcolake.sources.dictionaries import as_maps
 from telcolake.sources.storage import VersionedTable, Warehouse, new_workspace
 from telcolake.sources.tables import TableFolder
 
@@ -122,7 +121,6 @@ def write_cleaned_layer(typed: dict, dictionary: DataFrame, warehouse: Warehouse
     The dimension is written first and its written copy feeds the children, so
     the customer set is computed once. Returns the tables read back.
     """
-    dictionary = as_maps(dictionary)
     customers = warehouse.replace("cleaned", "customers_cleaned", T.customers_cleaned(typed["customers"], dictionary, as_of))
     written = {"customers_cleaned": customers}
     for name, (source_name, _, _) in INCREMENTAL_CHILDREN.items():
@@ -156,7 +154,10 @@ def quality_report_cleaned(spark: SparkSession, tables_dir: str, report_root: st
 
     Fails after writing when any check fails.
     """
-    tables = cleaned_from_folder(spark, tables_dir).by_name()
+    # Each table is written once; every check of it then reads a few stored columns.
+    warehouse = Warehouse(spark, new_workspace(spark, "checked"))
+    computed = cleaned_from_folder(spark, tables_dir).by_name()
+    tables = dict(zip(computed, run_concurrently(lambda name: warehouse.replace("cleaned", name, computed[name]), computed)))
     target = VersionedTable(spark, report_root or new_workspace(spark, "quality") + "/quality_report_cleaned")
     report = target.write(cleaned_quality_report(tables))
     Q.require_passed(report)

@@ -11,16 +11,11 @@ from telcolake import rules
 from telcolake.operators import cleaned as T
 from telcolake.operators.relational import spread_thin_input
 from telcolake.operators.validation import validate_records
-from telcolake.sources.dictionaries import DictionaryMaps, as_maps
 from telcolake.sources.tables import TableFolder
 
 
 class CleanedTables:
-    """The cleaned customer dimension and its five children, each built when first used.
-
-    The variant dictionary is collected once (after a size check) and shared by
-    every table that needs it.
-    """
+    """The cleaned customer dimension and its five children, each built when first used."""
 
     def __init__(self, typed: dict | None = None, dictionary=None, as_of: _dt.date = rules.DEFAULT_AS_OF,
                  **tables: DataFrame):
@@ -29,23 +24,18 @@ class CleanedTables:
         self._as_of = as_of
         self._tables = dict(tables)
 
-    def _dict(self):
-        if not isinstance(self._dictionary, DictionaryMaps):
-            self._dictionary = as_maps(self._dictionary)
-        return self._dictionary
-
     def _get(self, name: str) -> DataFrame:
         if name not in self._tables:
             t, c = self._typed, None
             if name != "customers":
                 c = self.known_ids
             builders = {
-                "customers": lambda: T.customers_cleaned(t["customers"], self._dict(), self._as_of),
+                "customers": lambda: T.customers_cleaned(t["customers"], self._dictionary, self._as_of),
                 "billing": lambda: T.billing_cleaned(t["customer_billing"], c, self._as_of),
                 "location": lambda: T.location_cleaned(t["customer_location"], c),
                 "payments": lambda: T.payments_cleaned(t["customer_payments"], c, self._as_of),
                 "services": lambda: T.services_cleaned(t["customer_services"], c),
-                "devices": lambda: T.devices_cleaned(t["devices"], c, self._dict()),
+                "devices": lambda: T.devices_cleaned(t["devices"], c, self._dictionary),
             }
             self._tables[name] = builders[name]()
         return self._tables[name]

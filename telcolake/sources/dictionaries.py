@@ -5,10 +5,8 @@ standard)`` maps exact, case-sensitive spellings in the silver layer. The varian
 dictionary ``(domain, variant, standard)`` maps lower-cased spellings in the
 cleaned layer.
 
-Lookups become literal maps inside the projection when the dictionary is small,
-which is checked by a bounded read before anything is kept on the driver; a
-larger dictionary is joined instead, and Spark's adaptive execution picks the
-join strategy from its runtime size.
+Lookups are joins, whatever the size of the dictionary; Spark broadcasts the
+small ones.
 """
 
 from __future__ import annotations
@@ -19,9 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-# Dictionaries up to this many entries are inlined as literal maps.
-MAX_LITERAL_ENTRIES = 10000
-
 SEED_SCHEMA = StructType(
     [
         StructField("domain", StringType(), False),
@@ -81,68 +76,23 @@ class LookupSpec:
     key: Column
 
 
-class DictionaryMaps:
-    """A dictionary collected to the driver as ``{domain: {key: standard}}``, after a size check.
-
-    Built only from a bounded read: at most ``max_entries + 1`` rows ever leave
-    the executors, and a larger dictionary is refused (``from_frame`` returns
-    ``None``) so that callers join it instead.
-    """
-
-    def __init__(self, maps: dict, key_col: str):
-        self.maps = maps
-        self.key_col = key_col
-
-    @classmethod
-    def from_frame(cls, dictionary: DataFrame, key_col: str = "variant", value_col: str = "standard",
-                   max_entries: int = MAX_LITERAL_ENTRIES):
-        entries = dictionary.select("domain", key_col, value_col).distinct().limit(max_entries + 1).collect()
-        if len(entries) > max_entries:
-            return None
-        maps: dict = {}
-        for row in entries:
-            maps.setdefault(row["domain"], {})[row[key_col]] = row[value_col]
-        return cls(maps, key_col)
-
-    def lookup(self, domain: str, key: Column) -> Column:
-        """The standard of ``key`` in ``domain``; NULL when unlisted."""
-        m = self.maps.get(domain) or {}
-        if not m:
-            return F.lit(None).cast("string")
-        keys = sorted(m)
-        return F.try_element_at(F.map_from_arrays(F.lit(keys), F.lit([m[k] for k in keys])), key)
-
-
-def as_maps(dictionary, key_col: str = "variant", value_col: str = "standard",
-            max_entries: int = MAX_LITERAL_ENTRIES):
-    """``dictionary`` as ``DictionaryMaps`` when it is small enough, else the DataFrame itself."""
-    if isinstance(dictionary, DictionaryMaps):
-        return dictionary
-    maps = DictionaryMaps.from_frame(dictionary, key_col, value_col, max_entries)
-    return maps if maps is not None else dictionary
+def _standards(dictionary: DataFrame, domain: str, key_col: str, value_col: str) -> DataFrame:
+    """``key, standard`` of one domain, one row per key; the job fails at a key with several standards."""
+    entries = dictionary.filter((F.col("domain") == domain) & F.col(key_col).isNotNull()).groupBy(key_col).agg(
+        F.min(value_col).alias("_first"), F.max(value_col).alias("_last"))
+    clash = F.raise_error(F.concat(F.lit(f"dictionary maps this {domain} to several standards: "), F.col(key_col)))
+    return entries.select(key_col, F.when(F.col("_first") != F.col("_last"), clash).otherwise(F.col("_first")))
 
 
 def apply_lookups(
-    df: DataFrame,
-    dictionary,
-    specs: list,
-    key_col: str = "variant",
-    value_col: str = "standard",
-    max_literal_entries: int = MAX_LITERAL_ENTRIES,
+    df: DataFrame, dictionary: DataFrame, specs: list, key_col: str = "variant", value_col: str = "standard"
 ) -> DataFrame:
     """Add one looked-up column per spec; exact match on the key text.
 
-    ``dictionary`` is a DataFrame of ``(domain, key, standard)`` rows or
-    ``DictionaryMaps`` collected from one. Small dictionaries become literal maps
-    inside the projection; larger ones are left-joined per domain.
+    ``dictionary`` has rows of ``(domain, key, standard)``; repeated rows are fine, conflicting ones fail.
     """
-    dictionary = as_maps(dictionary, key_col, value_col, max_literal_entries)
-    if isinstance(dictionary, DictionaryMaps):
-        return df.withColumns({s.out: dictionary.lookup(s.domain, s.key) for s in specs})
-    entries = dictionary.select("domain", key_col, value_col).distinct()
-    out = df
     for i, s in enumerate(specs):
-        k, v = f"_lookup_key_{i}", f"_lookup_value_{i}"
-        side = entries.filter(F.col("domain") == s.domain).select(F.col(key_col).alias(k), F.col(value_col).alias(v))
-        out = out.withColumn(k, s.key).join(side, k, "left").drop(k).withColumnRenamed(v, s.out)
-    return out
+        key = f"_lookup_key_{i}"
+        side = _standards(dictionary, s.domain, key_col, value_col).toDF(key, s.out)
+        df = df.withColumn(key, s.key).join(side, key, "left").drop(key)
+    return df

@@ -4,8 +4,8 @@ Parquet has no transactions, so a table that is replaced is written as a new
 version folder and a one-row entry in the table's version log makes it current
 only after the data write succeeded. Readers always take the latest logged
 version, so a failed run leaves the current version untouched and can simply be
-run again. Append-only tables (bronze, the digest ledger) rely on Spark's job
-commit and on the jobs skipping rows that are already present.
+run again. Append-only tables (bronze, the digest ledger) log each finished append
+in the same way.
 """
 
 from __future__ import annotations
@@ -117,21 +117,39 @@ class VersionedTable:
 
 
 class AppendTable:
-    """An append-only Parquet table, optionally partitioned."""
+    """An append-only Parquet table, optionally partitioned.
+
+    Layout: ``<root>/data/load=<token>`` holds the rows of one append and ``<root>/commits`` names
+    the finished ones. Readers see an append as a whole or not at all, and one that broke off is
+    simply done again.
+    """
 
     def __init__(self, spark: SparkSession, root: str, partition_by: tuple = ()):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.data_path = f"{self.root}/data"
+        self.log_path = f"{self.root}/commits"
         self.partition_by = tuple(partition_by)
 
     def read(self) -> DataFrame | None:
-        return try_read_parquet(self.spark, self.root)
+        commits = try_read_parquet(self.spark, self.log_path)
+        if commits is None:
+            return None
+        return self.spark.read.parquet(self.data_path).join(commits, "load", "left_semi").drop("load")
 
-    def append(self, df: DataFrame) -> None:
-        writer = df.write.mode("append")
+    def append(self, df: DataFrame) -> int:
+        """Add the rows of ``df`` and return their number."""
+        load = f"l{uuid.uuid4().hex}"
+        path = f"{self.data_path}/load={load}"
+        writer = df.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(self.root)
+        writer.parquet(path)
+        written = try_read_parquet(self.spark, path)
+        rows = 0 if written is None else written.count()
+        if rows:
+            self.spark.createDataFrame([(load,)], "load string").coalesce(1).write.mode("append").parquet(self.log_path)
+        return rows
 
 
 class Warehouse:

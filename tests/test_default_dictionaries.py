@@ -43,7 +43,7 @@ def test_base_record_and_spelling_rules(spark):
     out, parsed, dims = _clean(spark, *recs)
     base = out[0]
     assert (base["country"], base["city"], base["operator"], base["plan_type"], base["status"]) == (
-        "Us", "Ny", "t-mobile", "prepago", "active")
+        "Perú", "Arequipa", "claro", "control", "active")
     assert (out[1]["first_name"], out[1]["country"]) == ("Laura", "Chile")
     assert (out[2]["first_name"], out[2]["country"]) == ("Ana-María", "Cl")
     assert (out[3]["country"], out[3]["city"]) == ("Argentna", "Bogotá")

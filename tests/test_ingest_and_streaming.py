@@ -121,3 +121,12 @@ def test_landing_folder_load_sees_rewritten_files(spark, scratch):
     rows = bronze.read().collect()
     assert sorted(json.loads(r["raw"])["customer_id"] for r in rows) == [2, 3, 4711]
     assert all(r["load_status"] == "loaded" for r in rows)
+
+
+def test_registration_dates_of_odd_records(spark):
+    from telcolake.operators.silver import registration_dates
+
+    raws = ['{"a": 1, "a": 2, "registration_date": "2024-02-03"}', '{"registration_date": "2024-02-03"} x',
+            '{"registration_date": 5}', '["registration_date"]', None, "", '{"registration_date": "31/02/2024"}']
+    found = registration_dates(spark.createDataFrame(landed_rows(*raws), LANDED_SCHEMA)).collect()
+    assert {r["record_pos"]: r["registration_date"] for r in found} == {0: dt.date(2024, 2, 3), 6: None}

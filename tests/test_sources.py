@@ -5,10 +5,15 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from records import record
-from telcolake.sources.dictionaries import SeedConflictError, load_mapping_seed, require_consistent
+from telcolake.sources.dictionaries import (
+    LookupSpec, SeedConflictError, apply_lookups, load_mapping_seed, require_consistent,
+)
 from telcolake.sources.json_files import landed_file_digests, scan_json_array_files, scan_json_lines, skip_loaded_files
-from telcolake.sources.storage import VersionedTable
+from telcolake.sources.storage import AppendTable, VersionedTable
 
 
 def _local(path: str) -> str:
@@ -79,16 +84,23 @@ def test_versioned_table_keeps_last_committed_version(spark, scratch):
     assert t.read().count() == 5 and t.current()[0] == 2
 
 
-def test_large_dictionaries_are_joined_with_the_same_result(spark):
-    from pyspark.sql import functions as F
-
-    from telcolake.sources.dictionaries import LookupSpec, apply_lookups
-
-    d = spark.createDataFrame([("city", "lima", "Lima"), ("city", "cali", "Cali"), ("brand", "aple", "Apple")],
+def test_lookups_match_exactly_and_refuse_conflicts(spark):
+    d = spark.createDataFrame([("city", "lima", "Lima"), ("city", "lima", "Lima"), ("city", "cali", "Cali"), ("brand", "aple", "Apple")],
                               "domain string, variant string, standard string")
     df = spark.createDataFrame([("lima", "aple"), ("quito", None), (None, "aple")], "c string, b string")
     specs = [LookupSpec("c_std", "city", F.col("c")), LookupSpec("b_std", "brand", F.col("b"))]
-    small = apply_lookups(df, d, specs).collect()
-    large = apply_lookups(df, d, specs, max_literal_entries=1).collect()
-    assert sorted(small, key=str) == sorted(large, key=str)
-    assert {(r["c"], r["c_std"]) for r in small} == {("lima", "Lima"), ("quito", None), (None, None)}
+    found = [(r["c"], r["c_std"], r["b_std"]) for r in apply_lookups(df, d, specs).collect()]
+    assert sorted(found, key=str) == sorted([("lima", "Lima", "Apple"), ("quito", None, None), (None, None, "Apple")], key=str)
+    conflicting = d.unionByName(spark.createDataFrame([("city", "lima", "Cali")], d.schema))
+    with pytest.raises(Exception, match="this city to several standards: lima"):
+        apply_lookups(df, conflicting, specs).collect()
+
+
+def test_an_append_that_broke_off_is_not_read(spark, scratch):
+    t = AppendTable(spark, scratch + "/appended", partition_by=("day",))
+    rows = lambda n: spark.range(n).selectExpr("id", "DATE'2024-01-01' AS day")
+    assert t.read() is None and t.append(rows(0)) == 0 and t.read() is None
+    assert t.append(rows(3)) == 3
+    rows(5).write.partitionBy("day").parquet(t.data_path + "/load=lbroken")  # written, but never logged
+    assert t.read().count() == 3
+    assert t.append(rows(2)) == 2 and t.read().count() == 5

@@ -51,4 +51,4 @@ def test_base_record_and_spelling_rules(spark):
     assert (out[5]["city"], out[5]["plan_type"]) == ("Ciudad De México", "pospago")
     devices = T.devices_cleaned(S.silver_devices(parsed).withColumn("ingestion_timestamp", F.lit(None).cast("timestamp"))
                                 .withColumn("source_file_name", F.lit("f")), dims, default_variant_dictionary(spark))
-    assert {r["model"] for r in devices.collect()} == {"MODEL "}
+    assert {r["model"] for r in devices.collect()} == {"MODEL 42"}

@@ -17,8 +17,9 @@ from telcolake.sources.tables import read_table
 KINDS = ["assign", "access", "hex"]
 _ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
 _VALUE = r"[A-Za-z0-9+/_.=-]+"
-# A string of at least 20 characters that mixes digits, capitals and small letters; its kind is "opaque".
-_OPAQUE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}={0,2}"
+# A string of at least 20 characters that mixes digits, capitals and small letters; its kind is "opaque". It may follow
+# a name and "="; at its own end "=" is padding.
+_OPAQUE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?"
 
 
 def rule_spans(text: Column) -> Column:
@@ -46,6 +47,7 @@ def secrets(docs: DataFrame, owner: Column, repository: Column, most_owners: int
     """``doc_id, rule_spans, spans, live, copied`` for each row of ``docs``.
 
     ``rule_spans`` are those of the rules, ``spans`` adds opaque strings held by at most ``most_owners`` owners.
+    An opaque string inside a rule's span is the same secret and is not reported again.
     ``live`` and ``copied`` count the spans whose value has few or more owners. Values are compared by their
     SHA-256 hash. A NULL owner or repository counts as one of its own; NULL and empty texts have no spans.
     """
@@ -55,10 +57,12 @@ def secrets(docs: DataFrame, owner: Column, repository: Column, most_owners: int
         F.coalesce(repository.cast("string"), F.lit("")).alias("repository"),
         rule_spans(text).alias("rule_spans"), opaque_spans(text).alias("opaque")), "secret-spans")
     bare = F.regexp_replace(F.col("span.value"), "^" + _ASSIGN, "")
-    values = found.select("row", "owner", "repository", F.explode(F.concat("rule_spans", "opaque")).alias("span")).withColumn(
-        "value_hash", F.sha2(bare, 256))
+    inside = lambda s: F.exists("rule_spans", lambda r: (r["start"] <= s["start"]) & (s["end"] <= r["end"]))
+    spans = F.concat(F.transform("rule_spans", lambda s: F.struct(s.alias("span"), F.lit(False).alias("known"))),
+                     F.transform("opaque", lambda s: F.struct(s.alias("span"), inside(s).alias("known"))))
+    values = found.select("row", "owner", "repository", F.inline(spans)).withColumn("value_hash", F.sha2(bare, 256))
     few = F.col("owners") <= most_owners
-    judged = values.join(ownership(values), "value_hash").groupBy("row").agg(
+    judged = values.filter("not known").join(ownership(values), "value_hash").groupBy("row").agg(
         F.collect_list(F.when(few & (F.col("span.kind") == "opaque"), F.col("span"))).alias("added"),
         F.count(F.when(few, 1)).alias("live"), F.count(F.when(~few, 1)).alias("copied"))
     nothing = F.filter("opaque", lambda s: F.lit(False))

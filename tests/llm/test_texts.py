@@ -101,6 +101,17 @@ def test_secrets_are_told_apart_by_owner(spark, odd_docs):
     assert secrets(odd_docs, F.col("source"), F.col("lang")).count() == len(ODD_ROWS)
 
 
+def test_secrets_after_a_name_and_equals_sign(spark):
+    # Made-up credentials.
+    value = "wJ4lrXUt/" + "nF3MIk7+" * 3 + "bPxRfiCY"
+    texts = [f"AWS_SECRET_ACCESS_KEY={value}", f"get /blob?sig={value}== now", f"Service1AccountAuthName={value}", f"token={value}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = secrets(docs, F.lit("a"), F.lit("a")).orderBy("doc_id").collect()
+    found = [[t[s["start"]:s["end"]] for s in r["spans"]] for t, r in zip(texts, rows)]
+    assert found == [[value], [value + "=="], ["Service1AccountAuthName", value], [f"token={value}"]]
+    assert [r["live"] for r in rows] == [1, 1, 2, 1]
+
+
 def test_personal_data_rules_and_added_spans(spark, odd_docs, no_docs):
     # Made-up addresses and numbers; the second card number fails its check.
     text = "é write to a.b@mail.example.org or 10.0.0.256 and 192.168.1.20, card 4111 1111 1111 1111, 4111111111111112, +1 (555) 010-9999 x"

@@ -1,8 +1,9 @@
 """Secrets in texts, told apart by who holds them across the whole corpus.
 
 Rules find assignments to secret-looking names, access keys and long hexadecimal strings. Other opaque strings are
-only candidates. A value that many owners hold is an example that was copied around; one that a single owner holds
-looks live. Candidates that look live are reported along with what the rules found.
+only candidates. A value that many owners hold in texts of their own is an example that was copied around; one that few
+hold, or that mostly lies in the repositories of one owner, looks live. Candidates that look live are reported along with
+what the rules found.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telcolake.llm.common import stored
+from telcolake.llm.exact_dedup import normalised
 from telcolake.llm.spans import described, in_order, matches
 from telcolake.sources.tables import read_table
 
@@ -34,37 +36,41 @@ def opaque_spans(text: Column) -> Column:
 
 
 def ownership(values: DataFrame) -> DataFrame:
-    """Distinct ``repositories`` and ``owners`` of each ``value_hash``.
+    """Distinct ``repositories`` and ``owners`` of each ``value_hash``, and the ``most_of_one`` owner's repositories.
 
-    Repeats within a repository are removed in each task first, so a value copied everywhere is no hot group.
+    Copies of one text count once, for the first owner and repository that hold it. They are removed in each task
+    first, so a value copied everywhere is no hot group.
     """
-    held = values.select("value_hash", "owner", "repository").distinct()
+    texts = values.groupBy("value_hash", "text_hash").agg(F.min(F.struct("owner", "repository")).alias("first"))
+    held = texts.select("value_hash", "first.*").distinct()
     by_owner = held.groupBy("value_hash", "owner").agg(F.count(F.lit(1)).alias("repositories"))
-    return by_owner.groupBy("value_hash").agg(F.sum("repositories").alias("repositories"), F.count(F.lit(1)).alias("owners"))
+    return by_owner.groupBy("value_hash").agg(
+        F.sum("repositories").alias("repositories"), F.count(F.lit(1)).alias("owners"), F.max("repositories").alias("most_of_one"))
 
 
-def secrets(docs: DataFrame, owner: Column, repository: Column, most_owners: int = 1) -> DataFrame:
+def secrets(docs: DataFrame, owner: Column, repository: Column, most_owners: int = 3) -> DataFrame:
     """``doc_id, rule_spans, spans, live, copied`` for each row of ``docs``.
 
-    ``rule_spans`` are those of the rules, ``spans`` adds opaque strings held by at most ``most_owners`` owners.
+    ``rule_spans`` are those of the rules, ``spans`` adds opaque strings that look live: at most
+    ``most_owners`` owners hold them, or one owner has at least half of the repositories that do.
     An opaque string inside a rule's span is the same secret and is not reported again.
-    ``live`` and ``copied`` count the spans whose value has few or more owners. Values are compared by their
+    ``live`` and ``copied`` count the spans whose value looks live or widely copied. Values are compared by their
     SHA-256 hash. A NULL owner or repository counts as one of its own; NULL and empty texts have no spans.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     found = stored(docs.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce(owner.cast("string"), F.lit("")).alias("owner"),
         F.coalesce(repository.cast("string"), F.lit("")).alias("repository"),
-        rule_spans(text).alias("rule_spans"), opaque_spans(text).alias("opaque")), "secret-spans")
+        F.md5(normalised(text)).alias("text_hash"), rule_spans(text).alias("rule_spans"), opaque_spans(text).alias("opaque")), "secret-spans")
     bare = F.regexp_replace(F.col("span.value"), "^" + _ASSIGN, "")
     inside = lambda s: F.exists("rule_spans", lambda r: (r["start"] <= s["start"]) & (s["end"] <= r["end"]))
     spans = F.concat(F.transform("rule_spans", lambda s: F.struct(s.alias("span"), F.lit(False).alias("known"))),
                      F.transform("opaque", lambda s: F.struct(s.alias("span"), inside(s).alias("known"))))
-    values = found.select("row", "owner", "repository", F.inline(spans)).withColumn("value_hash", F.sha2(bare, 256))
-    few = F.col("owners") <= most_owners
+    values = found.select("row", "owner", "repository", "text_hash", F.inline(spans)).withColumn("value_hash", F.sha2(bare, 256))
+    live = (F.col("owners") <= most_owners) | (2 * F.col("most_of_one") >= F.col("repositories"))
     judged = values.filter("not known").join(ownership(values), "value_hash").groupBy("row").agg(
-        F.collect_list(F.when(few & (F.col("span.kind") == "opaque"), F.col("span"))).alias("added"),
-        F.count(F.when(few, 1)).alias("live"), F.count(F.when(~few, 1)).alias("copied"))
+        F.collect_list(F.when(live & (F.col("span.kind") == "opaque"), F.col("span"))).alias("added"),
+        F.count(F.when(live, 1)).alias("live"), F.count(F.when(~live, 1)).alias("copied"))
     nothing = F.filter("opaque", lambda s: F.lit(False))
     return found.join(judged, "row", "left").select(
         "doc_id", in_order(F.col("rule_spans"), KINDS, by_kind=False).alias("rule_spans"),

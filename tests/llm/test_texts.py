@@ -92,6 +92,7 @@ def test_secrets_are_told_apart_by_owner(spark, odd_docs):
     own, copied = "Zx9" + "aB3" * 8, "Qw7" + "cD5" * 8
     rows = [(1, f"key {own} end", "a"), (2, f"see {copied}", "a"), (3, f"see {copied}", "b"),
             (4, 'é token=secret:abcdefghij API_KEY = "0123456789" AKIA' + "Z" * 12 + " " + "0f" * 16, "b")]
+    rows += [(i, f"example {i}: {copied}", f"owner {i}") for i in range(5, 10)]
     found = {r["doc_id"]: r for r in secrets(
         spark.createDataFrame(rows, "doc_id long, text string, source string"), F.col("source"), F.col("source"))
         .select("doc_id", described(F.col("spans")).alias("spans"), "live", "copied").collect()}
@@ -101,6 +102,21 @@ def test_secrets_are_told_apart_by_owner(spark, odd_docs):
     assert secrets(odd_docs, F.col("source"), F.col("lang")).count() == len(ODD_ROWS)
 
 
+def test_only_widely_copied_secrets_are_left_out(spark):
+    # Made-up credentials, each with the owners and repositories of its texts.
+    key = {name: name + "9" + "aB3" * 8 for name in ("Mirrored", "Shared", "Own", "Example")}
+    rows = [("Mirrored", "the same  text", f"o{i}", "r") for i in range(8)]
+    rows += [("Shared", f"text {i}", f"o{i}", "r") for i in range(2)]
+    rows += [("Own", f"text {i}", "o0", f"r{i}") for i in range(6)] + [("Own", f"fork {i}", f"o{i}", "r") for i in range(1, 5)]
+    rows += [("Example", f"text {i}", f"o{i // 2}", f"r{i}") for i in range(12)]
+    docs = spark.createDataFrame([(i, f"{t} {key[n]}", n, o, f"{o}/{r}") for i, (n, t, o, r) in enumerate(rows)],
+                                 "doc_id long, text string, name string, owner string, repository string")
+    found = secrets(docs, F.col("owner"), F.col("repository")).join(docs, "doc_id").groupBy("name").agg(
+        F.sum(F.size("spans")), F.sum("live"), F.sum("copied")).collect()
+    assert {r[0]: tuple(r[1:]) for r in found} == {
+        "Mirrored": (8, 8, 0), "Shared": (2, 2, 0), "Own": (10, 10, 0), "Example": (0, 0, 12)}
+
+
 def test_secrets_after_a_name_and_equals_sign(spark):
     # Made-up credentials.
     value = "wJ4lrXUt/" + "nF3MIk7+" * 3 + "bPxRfiCY"

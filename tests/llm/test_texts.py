@@ -151,6 +151,19 @@ def test_boosted_trees_add_look_alikes_only(spark):
     assert found.filter("doc_id % 2 = 1 AND size(rule_spans) = 1").count() == 200
 
 
+def test_data_that_the_rules_miss_are_added(spark):
+    """Made-up numbers and addresses: most have the rules' marks, some lack them; dates and item numbers are neither."""
+    rng = random.Random(10)
+    phone = lambda: f"({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)}"
+    rows = [f"word {i} +1 {phone()} more" if i % 2 else f"item {rng.randint(10**9, 10**10)} of 2024-01-{10 + i % 20}" for i in range(400)]
+    missed = {"please call (555) 010-9999 today": "(555) 010-9999", "ours is (555) 010-8888 now": "(555) 010-8888",
+              "mail to jo.doe (at) host.example.org please": "jo.doe (at) host.example.org"}
+    for parts in (1, 5):
+        docs = spark.createDataFrame(list(enumerate(rows + list(missed))), "doc_id long, text string").repartition(parts)
+        found = personal_data(docs).filter("size(spans) > size(rule_spans)").join(docs, "doc_id").collect()
+        assert {r["text"]: r["text"][r["spans"][0]["start"]:r["spans"][0]["end"]] for r in found} == missed
+
+
 def test_derivatives_refer_to_their_response(spark):
     header = "WARC/1.1\r\nWARC-Type: {}\r\nWARC-Record-ID: <urn:uuid:{}>\r\nWARC-Target-URI: http://x.test/\r\nWARC-Payload-Digest: sha1:ABC\r\n\r\n"
     page = "HTTP/1.1 200 OK\r\nServer: s\r\nX-A: 1: 2\r\n\r\n<html><head><title>t</title></head><p>A &amp; b<br>c<script>x='</p>'</script></html>"

@@ -16,6 +16,11 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_SPACE, " ")
 
 
+def row_key() -> Column:
+    """``doc_id`` and the hash of the text, which together tell documents apart where ids are missing or repeated."""
+    return F.struct("doc_id", F.md5(normalised(F.col("text"))).alias("content_hash"))
+
+
 def exact_duplicates(docs: DataFrame, content_hash=F.md5) -> DataFrame:
     """One row per document: ``doc_id, content_hash, text_sha256, keep_id, group_size, kept``.
 
@@ -52,8 +57,7 @@ def exact_duplicates(docs: DataFrame, content_hash=F.md5) -> DataFrame:
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The documents without exact copies: of each group the row with the smallest ``doc_id``, whole."""
     kept = exact_duplicates(docs).filter("kept")
-    key = F.struct("doc_id", F.md5(normalised(F.col("text"))).alias("content_hash"))
-    return chosen_rows(docs, key, kept, F.struct("doc_id", "content_hash"))
+    return chosen_rows(docs, row_key(), kept, F.struct("doc_id", "content_hash"))
 
 
 def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telcolake.llm.common import chosen_rows, stored
+from telcolake.llm.common import stored
+from telcolake.llm.exact_dedup import row_key
 from telcolake.llm.text_model import (
     MAX_LABELLED, class_probabilities, fit_classes, labelled_sample, lexicon_of, with_figures)
 from telcolake.sources.tables import read_table
@@ -26,13 +27,16 @@ def reviewed_domain() -> Column:
 
 
 def domain_posteriors(docs: DataFrame, labels: DataFrame, label: Column, domains: int,
-                      max_labelled: int = MAX_LABELLED) -> DataFrame:
-    """``doc_id, words, posterior``: the probability of each domain for every document, as an array."""
+                      max_labelled: int = MAX_LABELLED, carried: tuple = ()) -> DataFrame:
+    """``doc_id, words, posterior``: the probability of each domain for every document, as an array.
+
+    Columns of ``docs`` named in ``carried`` follow.
+    """
     sample = F.broadcast(labelled_sample(labels, label, max_labelled))
     lexicon = lexicon_of(stored(docs.select("doc_id", "text").join(sample, "doc_id").select("text", "label"), "mix-sample"), domains)
-    rows = stored(with_figures(docs.select("doc_id", "text"), lexicon, domains), "mix-figures")
+    rows = stored(with_figures(docs.select("doc_id", "text", *carried), lexicon, domains), "mix-figures")
     weights, intercepts = fit_classes(rows.join(sample, "doc_id").select("figures", "label"), domains)
-    return rows.select("doc_id", "words", F.array(*class_probabilities(F.col("figures"), weights, intercepts)).alias("posterior"))
+    return rows.select("doc_id", "words", F.array(*class_probabilities(F.col("figures"), weights, intercepts)).alias("posterior"), *carried)
 
 
 def _rate(steps: list, posterior: Column) -> Column:
@@ -80,11 +84,24 @@ def mixing_rates(posteriors: DataFrame, targets: list, tolerance: float = 1e-3,
     return posteriors.withColumn("rate", _rate(steps, p))
 
 
+def drawn(docs: DataFrame, rated: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as often as its ``rate`` says; ``rated`` has the rates by ``key``, made of id and text.
+
+    The whole part of a rate gives so many copies, and the rest is the chance of one more, drawn by a hash of the key.
+    """
+    draw = F.pmod(F.xxhash64(F.lit("mix"), F.col("_key")), F.lit(1 << 30)) / float(1 << 30)
+    rates = rated.groupBy(F.col("key").alias("_key")).agg(F.max("rate").alias("_rate"))
+    copies = (F.floor("_rate") + F.when(draw < F.col("_rate") - F.floor("_rate"), 1).otherwise(0)).cast("int")
+    copied = rates.select("_key", copies.alias("_copies")).filter("_copies > 0")
+    return docs.withColumn("_key", row_key()).join(copied, "_key").withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_key", "_copies", "_copy")
+
+
 def mixed_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents drawn at their rates, by a hash of the id; a rate of 1 or more always enters, once."""
-    rated = mixing_rates(domain_posteriors(docs, labels, reviewed_domain(), len(TARGETS)), list(TARGETS.values()))
-    draw = F.pmod(F.xxhash64(F.lit("mix"), F.col("doc_id")), F.lit(1 << 30)) / float(1 << 30)
-    return chosen_rows(docs, F.struct("doc_id"), rated.filter(draw < F.col("rate") + 1e-3), F.struct("doc_id"))
+    """The documents drawn at the rates that bring the domains to their targets."""
+    keyed = docs.select("doc_id", "text", row_key().alias("key"))
+    posteriors = domain_posteriors(keyed, labels, reviewed_domain(), len(TARGETS), carried=("key",))
+    return drawn(docs, mixing_rates(posteriors, list(TARGETS.values())))
 
 
 def document_mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import ODD_ROWS
-from telcolake.llm.mixing import domain_posteriors, mixed_documents, mixing_rates, reviewed_domain
+from telcolake.llm.mixing import domain_posteriors, drawn, mixed_documents, mixing_rates, reviewed_domain
+from telcolake.llm.exact_dedup import row_key
 from telcolake.llm.personal_data import personal_data
 from telcolake.llm.quality import good_documents, quality_scores
 from telcolake.llm.secrets import secrets
@@ -87,6 +88,13 @@ def test_mixture_reaches_its_targets(reviewed, odd_docs, no_docs):
     assert mixed_documents(no_docs, labels).count() == 0
 
 
+def test_rates_above_one_give_copies(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    found = drawn(docs, docs.select(row_key().alias("key"), F.lit(2.3).alias("rate"))).groupBy("doc_id").count()
+    counts = {r[0]: r[1] for r in found.groupBy("count").count().collect()}
+    assert set(counts) == {2, 3} and abs(counts[3] - 900) < 120
+
+
 def test_secrets_are_told_apart_by_owner(spark, odd_docs):
     # Made-up credentials.
     own, copied = "Zx9" + "aB3" * 8, "Qw7" + "cD5" * 8

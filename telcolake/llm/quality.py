@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telcolake.llm.common import chosen_rows, stored
+from telcolake.llm.exact_dedup import row_key
 from telcolake.llm.text_model import MAX_LABELLED, class_probabilities, fit_classes, labelled_sample, with_figures
 from telcolake.sources.tables import read_table
 
@@ -41,14 +42,15 @@ def prior_strength(groups: DataFrame) -> float:
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang",
-                   least: float = 0.5, max_labelled: int = MAX_LABELLED) -> DataFrame:
+                   least: float = 0.5, max_labelled: int = MAX_LABELLED, carried: tuple = ()) -> DataFrame:
     """``doc_id, text_quality, host_quality, path_quality, quality, kept`` for each row of ``docs``.
 
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1). ``host`` and ``path`` name the columns that place a document;
     NULL is a site of its own. Documents are kept if ``quality`` is at least ``least``. Without labels of both
     kinds nothing speaks against a document, and all stay. Empty and NULL texts are judged as texts without words.
+    Columns of ``docs`` named in ``carried`` follow.
     """
-    rows = stored(with_figures(docs.select("doc_id", F.col(host).alias("host"), F.col(path).alias("path"), "text")), "quality-figures")
+    rows = stored(with_figures(docs.select("doc_id", F.col(host).alias("host"), F.col(path).alias("path"), "text", *carried)), "quality-figures")
     sample = rows.join(F.broadcast(labelled_sample(labels, F.col("quality"), max_labelled)), "doc_id")
     weights, intercepts = fit_classes(sample.select("figures", "label"), 2)
     judged = rows.withColumn("text_quality", class_probabilities(F.col("figures"), weights, intercepts)[1])
@@ -72,13 +74,14 @@ def quality_scores(docs: DataFrame, labels: DataFrame, host: str = "source", pat
         .withColumn("path_quality", path_quality)
         .withColumn("_log_odds", _log_odds(p) - _log_odds(F.lit(overall)) + _log_odds(F.col("path_quality")))
         .withColumn("quality", 1 / (1 + F.exp(-F.col("_log_odds"))))
-        .select("doc_id", "text_quality", "host_quality", "path_quality", "quality", (F.col("quality") >= least).alias("kept"))
+        .select("doc_id", "text_quality", "host_quality", "path_quality", "quality", (F.col("quality") >= least).alias("kept"), *carried)
     )
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the classifier keeps, one row per ``doc_id``."""
-    return chosen_rows(docs, F.struct("doc_id"), quality_scores(docs, labels).filter("kept"), F.struct("doc_id"))
+    """The documents that the classifier keeps, one row per ``doc_id`` and text."""
+    keyed = docs.select("doc_id", "source", "lang", "text", row_key().alias("key"))
+    return chosen_rows(docs, row_key(), quality_scores(keyed, labels, carried=("key",)).filter("kept"), F.col("key"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telcolake.llm.common import chosen_rows, stored
+from telcolake.llm.exact_dedup import row_key
 from telcolake.operators.identity import connected_components
 from telcolake.sources.tables import read_table
 
@@ -38,13 +39,13 @@ def simhash(text: str | None, words: int = 3) -> int:
     return int(np.packbits(2 * bits > len(hashes), bitorder="little").view(np.uint64)[0])
 
 
-def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
-    """``doc_id`` and the SimHash of each whole text as a signed long."""
+def fingerprints(docs: DataFrame, words: int = 3, carried: tuple = ()) -> DataFrame:
+    """``doc_id`` and the SimHash of each whole text as a signed long, then the columns named in ``carried``."""
     @F.pandas_udf("long")
     def fingerprint(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([simhash(t, words) for t in texts], np.uint64).view(np.int64))
 
-    return docs.select("doc_id", fingerprint("text").alias("fingerprint"))
+    return docs.select("doc_id", fingerprint("text").alias("fingerprint"), *carried)
 
 
 def blocks(mask: int, parts: int) -> list:
@@ -147,6 +148,16 @@ def near_links(prints: DataFrame, distance: int, node_size: int = NODE_SIZE) ->
     )
 
 
+def _grouped(prints: DataFrame, distance: int) -> DataFrame:
+    """``prints`` with the ``component`` of each fingerprint and its smallest ``doc_id`` as ``component_id``."""
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    linked = connected_components(near_links(distinct, distance), node="fingerprint", via="via")
+    classes = distinct.join(linked, "fingerprint", "left").withColumn(
+        "component", F.coalesce("component_id", "fingerprint")).drop("component_id")
+    smallest = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return prints.join(classes.join(smallest, "component").select("fingerprint", "component", "component_id"), "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 2) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for each document.
 
@@ -154,20 +165,18 @@ def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 2) -> DataF
     ``doc_id`` reachable over links. Texts without words have fingerprint 0 and are linked like any other.
     NULL ids never name a component, unless it has no other. Repeated rows stay.
     """
-    prints = stored(fingerprints(docs, words), "simhash")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    linked = connected_components(near_links(distinct, distance), node="fingerprint", via="via")
-    classes = distinct.join(linked, "fingerprint", "left").withColumn(
-        "component", F.coalesce("component_id", "fingerprint")).drop("component_id")
-    smallest = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return prints.join(classes.join(smallest, "component").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id")
+    return _grouped(stored(fingerprints(docs, words), "simhash"), distance).select("doc_id", "fingerprint", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 3, distance: int = 2) -> DataFrame:
-    """The documents with one left of each near-duplicate component: the one with the smallest ``doc_id``."""
-    first = near_duplicates(docs, words, distance).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return chosen_rows(docs, F.struct("doc_id"), first, F.struct("doc_id"))
+    """The documents with one left of each near-duplicate component: the one with the smallest ``doc_id``.
+
+    Where texts of a component share that id, or none has one, the smallest hash decides.
+    """
+    keyed = docs.select("doc_id", "text", row_key().alias("key"))
+    prints = stored(fingerprints(keyed, words, ("key",)), "simhash")
+    first = _grouped(prints, distance).groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "key")).alias("first"))
+    return chosen_rows(docs, row_key(), first, F.col("first.key"))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

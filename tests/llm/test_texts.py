@@ -14,6 +14,7 @@ from telcolake.llm.exact_dedup import row_key
 from telcolake.llm.personal_data import personal_data
 from telcolake.llm.quality import good_documents, quality_scores
 from telcolake.llm.secrets import secrets
+from telcolake.llm.simhash import without_near_duplicates
 from telcolake.llm.spans import described
 from telcolake.llm.warc import derivatives, plain_text
 from telcolake.llm.winnowing import fingerprinted, gram_hashes, likeness, winnow
@@ -88,6 +89,15 @@ def test_mixture_reaches_its_targets(reviewed, odd_docs, no_docs):
     assert mixed_documents(no_docs, labels).count() == 0
 
 
+def test_documents_with_missing_or_repeated_ids_stay(spark, reviewed):
+    texts = ["one two three four", "quite another text here", "a third one of them", "and the last of all"]
+    docs = spark.createDataFrame([(i, t, "a", "en") for i, t in zip((None, None, 1, 1), texts)],
+                                 "doc_id long, text string, source string, lang string")
+    rated = docs.select(row_key().alias("key"), F.lit(1.0).alias("rate"))
+    for left in (good_documents(docs, reviewed[1].filter("false")), without_near_duplicates(docs), drawn(docs, rated)):
+        assert sorted(r["text"] for r in left.collect()) == sorted(texts)
+
+
 def test_rates_above_one_give_copies(spark):
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
     found = drawn(docs, docs.select(row_key().alias("key"), F.lit(2.3).alias("rate"))).groupBy("doc_id").count()

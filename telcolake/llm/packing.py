@@ -19,9 +19,9 @@ from telcolake.llm.tokens import tokenizer, tokenizer_file
 from telcolake.sources.tables import read_table
 
 END_ID = 0
-ROWS = 2500  # documents handled at once
+ROWS = 1000  # documents handled at once
 
-PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
+PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 PLACE_SCHEMA = "length long, first_rank long, end_rank long, first_sequence long, per_sequence long, first_offset long"
 
 
@@ -29,7 +29,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, wit
     """The documents' token ids with an end id, cut into pieces of ``capacity`` ids where they are longer.
 
     A NULL or empty text is its end id alone. ``ids_crc32`` is the checksum of a piece's ids as little-endian
-    32-bit integers; ``ids`` is NULL unless ``with_ids``.
+    32-bit integers; ``ids`` has these bytes, or NULL unless ``with_ids``.
     """
     def cut(frames):
         for frame in frames:
@@ -40,7 +40,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, wit
                     ids = np.append(ids, END_ID).astype("<u4")
                     for piece, start in enumerate(range(0, len(ids), capacity)):
                         own = ids[start:start + capacity]
-                        rows.append((doc_id, piece, start, len(own), zlib.crc32(own.tobytes()), own.astype("i4") if with_ids else None))
+                        rows.append((doc_id, piece, start, len(own), zlib.crc32(own), own.tobytes() if with_ids else None))
                 made = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
                 yield made.astype({"doc_id": "Int64"})
 
@@ -154,25 +154,27 @@ def packed(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     as pieces of their own. An empty table gives an empty one.
     """
     spark = pieces.sparkSession
-    pieces = stored(pieces.withColumn("_part", F.spark_partition_id()), "pieces", "zstd")
-    by_part = pieces.groupBy("length", "_part").agg(F.count(F.lit(1)).alias("n"))
+    # The number of a row has its task in the upper bits.
+    pieces = stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces", "zstd")
+    narrow = pieces.select("_row", "length", F.shiftright("_row", 33).alias("_part"))
+    by_part = narrow.groupBy("length", "_part").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     shifts = by_part.select("length", "_part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_shift"))
     counts = {r["length"]: r["n"] for r in by_part.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     places = spark.createDataFrame(plan_places(counts, capacity), PLACE_SCHEMA)
 
     # The rank among pieces of one length is counted within each stored part, so a common length is no hot group.
-    within = Window.partitionBy("length", "_part").orderBy("doc_id", "piece")
-    ranked = pieces.withColumn("_row", F.row_number().over(within) - 1).join(shifts, ["length", "_part"])
-    rank = F.col("_shift") + F.col("_row")
+    within = Window.partitionBy("length", "_part").orderBy("_row")
+    ranked = narrow.withColumn("_at", F.row_number().over(within) - 1).join(shifts, ["length", "_part"])
+    rank = F.col("_shift") + F.col("_at")
     run = rank - F.col("first_rank")
-    return (
+    placed = (
         ranked.join(F.broadcast(places.withColumnRenamed("length", "_length")),  # bounded by the lengths
                     (F.col("length") == F.col("_length")) & (rank >= F.col("first_rank")) & (rank < F.col("end_rank")))
-        .withColumn("sequence_id", F.col("first_sequence") + F.floor(run / F.col("per_sequence")))
-        .withColumn("offset", F.col("first_offset") + run % F.col("per_sequence") * F.col("length"))
-        .select(*[c for c in pieces.columns if c != "_part"], "sequence_id", "offset")
-    )
+        .select("_row", (F.col("first_sequence") + F.floor(run / F.col("per_sequence"))).alias("sequence_id"),
+                (F.col("first_offset") + run % F.col("per_sequence") * F.col("length")).alias("offset")))
+    # Only here do the ids move, once.
+    return pieces.join(placed, "_row").drop("_row")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

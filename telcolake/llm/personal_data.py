@@ -26,6 +26,10 @@ CUES = {
     "email": r"mail|\b(?:contact|adresse|correo)", "ip": r"\bip\b", "card": r"\b(?:card|visa|carte|karte|tarjeta)",
     "phone": r"phone|\b(?:call|fax|mobile|contact|tel\b|tel[eé]f)"}
 _CONTEXT = 24
+# The local part of an address. No character can follow that would make a shorter one match, so a match begins where the
+# run of these characters does, or where the last match ended. Loops are possessive: they never go back, which takes the
+# same time for each character of a long run and no memory.
+_LOCAL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++"
 
 
 def _luhn(number: Column) -> Column:
@@ -42,9 +46,9 @@ def _bytes(address: Column) -> Column:
 
 def rule_spans(text: Column) -> Column:
     """What the rules find; matches that fail a check are dropped, not searched again."""
-    email = matches(text, r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "email")
-    ip = F.filter(matches(text, r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "ip"), lambda s: _bytes(s["value"]))
-    card = F.filter(matches(text, r"[0-9]([\x20-]?[0-9])+", "card"),
+    email = matches(text, _LOCAL + r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "email")
+    ip = F.filter(matches(text, r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", "ip"), lambda s: _bytes(s["value"]))
+    card = F.filter(matches(text, r"[0-9](?:[\x20-]?[0-9])++", "card"),
                     lambda s: let(digits(s["value"]), lambda d: F.length(d).between(13, 19) & _luhn(d)))
     phone = F.filter(matches(text, r"\+[0-9][\x20().0-9-]+[0-9]", "phone"), lambda s: F.length(digits(s["value"])).between(9, 15))
     return F.concat(email, ip, card, phone)
@@ -53,7 +57,7 @@ def rule_spans(text: Column) -> Column:
 def candidate_spans(text: Column) -> Column:
     """Spans that might be personal data: spelt-out e-mail addresses, and numbers with or without separators."""
     return F.concat(
-        matches(text, r"[A-Za-z0-9._%+-]{1,64}\s?(?:@|\(at\)|\[at\])\s?[A-Za-z0-9-]+(?:\s?(?:\.|\(dot\)|\[dot\])\s?[A-Za-z0-9-]+)+", "email"),
+        matches(text, _LOCAL + r"\s?(?:@|\(at\)|\[at\])\s?[A-Za-z0-9-]++(?:\s?(?:\.|\(dot\)|\[dot\])\s?[A-Za-z0-9-]++)++", "email"),
         matches(text, r"(?<![0-9])[0-9]{1,3}(?:[.:][0-9]{1,3}){3}(?![0-9])", "ip"),
         matches(text, r"(?<![0-9])[0-9]{4}(?:[\x20.-]?[0-9]{2,6}){2,4}(?![0-9])", "card"),
         matches(text, r"[+(]?[0-9][\x20().0-9/-]{6,}[0-9]", "phone"))
@@ -90,9 +94,9 @@ def _valid(text: Column, s: Column) -> Column:
     """Whether a candidate can be what its kind says; plain numbers and thousands are phone numbers only after a cue."""
     value, count = s["value"], F.length(digits(s["value"]))
     date = value.rlike(r"^[0-9]{4}([-/.])[0-9]{1,2}\1[0-9]{1,2}\b|^[0-9]{1,2}([-/.])[0-9]{1,2}\2[0-9]{4}\b")
-    plain = value.rlike(r"^[0-9]+$|^[0-9]{1,3}([\x20.][0-9]{3})+$")
+    plain = value.rlike(r"^[0-9]++$|^[0-9]{1,3}(?:[\x20.][0-9]{3})++$")
     return (
-        F.when(s["kind"] == "email", _unmarked(s).rlike(r"^[A-Za-z0-9._%+-]+@([A-Za-z0-9-]+\.)+[A-Za-z]{2,}$"))
+        F.when(s["kind"] == "email", _unmarked(s).rlike(r"^[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.)++[A-Za-z]{2,}$"))
         .when(s["kind"] == "ip", _bytes(value))
         .when(s["kind"] == "card", count.between(13, 19) & _luhn(digits(value)))
         .otherwise(count.between(7, 15) & ~date & (~plain | _cued(text, s))))

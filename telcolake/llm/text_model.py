@@ -79,15 +79,17 @@ def lexicon_of(texts: DataFrame, classes: int, words: int = 400) -> dict:
 
 def fit_classes(rows: DataFrame, classes: int):
     """Weights and intercepts of a softmax regression of ``label`` on ``figures``; all 0 without two classes."""
-    present = {r["label"] for r in rows.select("label").distinct().limit(classes + 1).collect()}
+    present = sorted(r["label"] for r in rows.select("label").distinct().limit(classes + 1).collect())
     width = len((rows.select("figures").first() or [[]])[0])
+    weights, intercepts = np.zeros((classes, width)), np.zeros(classes)
     if len(present) < 2:
-        return np.zeros((classes, width)), np.zeros(classes)
+        return weights, intercepts
+    # Classes without rows are left out of the fit, where their intercepts would be infinite, and are never likely.
+    place = F.array_position(F.array(*map(F.lit, present)), F.col("label")) - 1
     model = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=60).fit(
-        rows.select(array_to_vector("figures").alias("features"), F.col("label").cast("double")))
-    weights, intercepts = np.zeros((classes, width)), np.full(classes, -30.0)
-    found = model.coefficientMatrix.toArray()
-    weights[:len(found)], intercepts[:len(found)] = found, np.clip(model.interceptVector.toArray(), -30, 30)
+        rows.select(array_to_vector("figures").alias("features"), place.cast("double").alias("label")))
+    intercepts[:] = -30.0
+    weights[present], intercepts[present] = model.coefficientMatrix.toArray(), model.interceptVector.toArray()
     return weights, intercepts
 
 

@@ -113,36 +113,52 @@ class Codebook:
         return [found[b * SEGMENT:b * SEGMENT + n] for b, n in zip(begin, counts)]
 
 
+def id_type(tokenizer_path: str) -> str:
+    """The smallest type that holds every id of a tokenizer."""
+    return "<u2" if tokenizer(tokenizer_path).vocabulary <= 1 << 16 else "<u4"
+
+
 def token_ids(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """``doc_id`` and the ``ids`` of each whole text with the end id, as little-endian 32-bit integers in one value.
+    """``doc_id`` and the ``ids`` of each whole text with the end id, as integers of ``id_type`` in one value.
 
-    A NULL or empty text has the end id alone.
+    A NULL or empty text has the end id alone. One more row per task has ``counts`` instead: how often each id occurs
+    in the task, as 64-bit integers. So nothing is read again only to count it.
     """
+    kind = id_type(tokenizer_path)
+
     def encode(frames):
+        total = np.zeros(0, np.int64)
         for frame in frames:
             for at in range(0, len(frame), ROWS):
                 part = frame.iloc[at:at + ROWS]
                 found = tokenizer(tokenizer_path).encode([t if isinstance(t, str) else "" for t in part["text"]])
+                found = [np.append(x, END_ID).astype(kind) for x in found]
+                own = np.bincount(np.concatenate(found), minlength=len(total))
+                own[:len(total)] += total
+                total = own
                 yield pd.DataFrame({
-                    "doc_id": part["doc_id"].astype("Int64").to_numpy(),
-                    "ids": [np.append(x, END_ID).astype("<u4").tobytes() for x in found]})
+                    "doc_id": part["doc_id"].astype("Int64").to_numpy(), "ids": [x.tobytes() for x in found], "counts": None})
+        yield pd.DataFrame({"doc_id": pd.array([None], "Int64"), "ids": None, "counts": [total.tobytes()]})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(encode, "doc_id long, ids binary")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(encode, "doc_id long, ids binary, counts binary")
 
 
 def id_counts(tokens: DataFrame) -> DataFrame:
-    """How often each id occurs, counted within each task before the shuffle."""
+    """How often each id occurs, from the tasks' own counts."""
     def count(frames):
         total = np.zeros(0, np.int64)
         for frame in frames:
-            for at in range(0, len(frame), ROWS):
-                own = np.bincount(np.frombuffer(b"".join(frame["ids"].iloc[at:at + ROWS]), "<u4"), minlength=len(total))
+            for counts in frame["counts"]:
+                own = np.frombuffer(counts, np.int64).copy()
+                if len(own) < len(total):
+                    own, total = total, own
                 own[:len(total)] += total
                 total = own
         seen = np.flatnonzero(total)
         yield pd.DataFrame({"id": seen.astype("i4"), "n": total[seen]})
 
-    return tokens.select("ids").mapInPandas(count, "id int, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = tokens.filter("counts IS NOT NULL").select("counts")
+    return counts.mapInPandas(count, "id int, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str) -> None:
@@ -153,7 +169,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str) -> None
     ids, lengths = counts["id"].to_numpy(np.int64), code_lengths(counts["n"].to_numpy())
     spark.createDataFrame(
         pd.DataFrame({"id": ids, "bits": lengths}), "id int, bits int").coalesce(1).write.parquet(f"{folder}/codebook")
-    book = Codebook(ids, lengths)
+    book, kind = Codebook(ids, lengths), id_type(tokenizer_path)
+    tokens = tokens.filter("ids IS NOT NULL").select("doc_id", "ids")
 
     # Each file takes a range of ids. The ranges are set beforehand, so that nothing is encoded only to find them.
     files = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -162,10 +179,10 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str) -> None
 
     def encode(frames):
         for frame in frames:
-            coded = [book.encode(np.frombuffer(x, "<u4")) for x in frame["ids"]]
+            coded = [book.encode(np.frombuffer(x, kind)) for x in frame["ids"]]
             number = np.searchsorted(ends, frame["doc_id"].fillna(np.iinfo(np.int64).min).astype("int64"))
             yield pd.DataFrame({
-                "file": number.astype("i4"), "doc_id": frame["doc_id"].astype("Int64"), "n_tokens": frame["ids"].map(len) // 4,
+                "file": number.astype("i4"), "doc_id": frame["doc_id"].astype("Int64"), "n_tokens": frame["ids"].map(len) // np.dtype(kind).itemsize,
                 "bits": [b for b, _ in coded], "segments": [s for _, s in coded]})
 
     coded = tokens.mapInPandas(encode, "file int, doc_id long, n_tokens long, bits binary, segments array<long>")

@@ -33,6 +33,7 @@ class PieceTokenizer:
         from tokenizers import Tokenizer
 
         self._library = Tokenizer.from_file(path)
+        self.vocabulary = self._library.get_vocab_size()
         # Capitals that the tokenizer drops anyway need not be remembered apart.
         self._lower = self._library.normalizer is not None and self._library.normalizer.normalize_str("AZ") == "az"
         self._known: dict = {}

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import random
+import re
+import time
 
 import numpy as np
 import pytest
@@ -76,17 +79,24 @@ def test_quality_of_odd_rows(spark, odd_docs, no_docs, reviewed):
     assert good_documents(odd_docs, labels.filter("false")).columns == odd_docs.columns
 
 
-def test_mixture_reaches_its_targets(reviewed, odd_docs, no_docs):
+def test_mixture_reaches_its_targets(spark, reviewed, odd_docs, no_docs, tokenizer_dir):
     docs, labels = reviewed
-    rated = mixing_rates(domain_posteriors(docs, labels.filter("doc_id % 20 < 10"), reviewed_domain(), 3), [0.8, 0.15, 0.05])
-    tokens = rated.agg(*[F.sum(F.col("words") * F.col("rate") * F.col("posterior")[i]) for i in range(3)]).first()
+    path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
+    rated = mixing_rates(domain_posteriors(docs, labels.filter("doc_id % 20 < 10"), reviewed_domain(), 3, path), [0.8, 0.15, 0.05])
+    assert rated.filter("on_target").count() == docs.count()
+    tokens = rated.agg(*[F.sum(F.col("tokens") * F.col("rate") * F.col("posterior")[i]) for i in range(3)]).first()
     assert np.allclose(np.array(tokens) / sum(tokens), [0.8, 0.15, 0.05], atol=0.01)
     assert rated.filter("rate < 0").count() == 0
     right = rated.join(labels.filter("doc_id % 20 >= 10"), "doc_id").filter(
         F.array_position("posterior", F.array_max("posterior")) == reviewed_domain() + 1)
     assert right.count() >= 285
-    assert mixed_documents(odd_docs, labels.filter("false")).columns == odd_docs.columns
-    assert mixed_documents(no_docs, labels).count() == 0
+    assert mixed_documents(odd_docs, labels.filter("false"), path).columns == odd_docs.columns
+    assert mixed_documents(no_docs, labels, path).count() == 0
+    # Long texts without spaces weigh by their tokens; what no rates can reach is said.
+    texts = spark.createDataFrame([(i, "漢字仮名" * 50 if i % 2 else "a b", i % 2) for i in range(40)], "doc_id long, text string, kind int")
+    own = domain_posteriors(texts, texts, F.col("kind"), 2, path)
+    assert own.filter("doc_id % 2 = 1").agg(F.min("tokens")).first()[0] > 200 and own.filter("doc_id % 2 = 0").agg(F.max("tokens")).first()[0] == 3
+    assert mixing_rates(own.filter("doc_id % 2 = 1").withColumn("posterior", F.array(F.lit(1.0), F.lit(0.0))), [0.5, 0.5]).filter("on_target").count() == 0
 
 
 def test_documents_with_missing_or_repeated_ids_stay(spark, reviewed):
@@ -157,6 +167,44 @@ def test_personal_data_rules_and_added_spans(spark, odd_docs, no_docs):
     assert personal_data(no_docs).count() == 0
 
 
+# The rules' plain patterns, which take too long or too much memory on long runs.
+PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+",
+         "card": r"[0-9](?:[\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+
+def test_rules_equal_their_plain_patterns_on_random_texts(spark):
+    """Made-up texts of the characters that matter to the rules."""
+    def luhn(d):
+        return sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
+
+    rng, rows = random.Random(12), []
+    for i in range(3000):
+        rows.append((i, "".join(rng.choice(("ab1@.._%+-x ", "0123456789-. +", "4 1-", "1.2@a")[i % 4]) for _ in range(rng.randint(0, 60)))))
+    found = {r["doc_id"]: [(s["kind"], s["start"], s["end"]) for s in r["rule_spans"]]
+             for r in personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    some = 0
+    for i, text in rows:
+        expected = []
+        for kind, pattern in PLAIN.items():
+            for m in re.finditer(pattern, text):
+                digits = re.sub("[^0-9]", "", m[0])
+                if (kind == "email" or kind == "ip" and all(int(x) <= 255 for x in m[0].split("."))
+                        or kind == "card" and 13 <= len(digits) <= 19 and luhn(digits) or kind == "phone" and 9 <= len(digits) <= 15):
+                    expected.append((kind, m.start(), m.end()))
+        assert found[i] == expected, text
+        some += len(expected)
+    assert some > 500
+
+
+def test_long_runs_end_within_seconds(spark):
+    """Made-up texts that plain patterns take hours or too much stack for."""
+    texts = ["7" * 100_000, "a" * 1_000_000, "a@b" + ".c" * 100_000, "1 " * 100_000, "999" + ".999" * 50_000, "+1" + "(" * 100_000, "x." * 500_000]
+    began = time.time()
+    rows = personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [[(s["kind"], s["end"] - s["start"]) for s in r["rule_spans"]] for r in rows] == [[], [], [("email", 200_003)], [], [], [], []]
+    assert time.time() - began < 60
+
+
 def test_boosted_trees_add_look_alikes_only(spark):
     """Made-up numbers: those after a cue look like the rules' findings, bare ones in brackets do not."""
     rng = random.Random(9)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -79,8 +80,15 @@ def test_packed_documents_hold_every_id(odd_docs, no_docs, tokenizer_dir):
     rows = packed(token_pieces(odd_docs, path, 256), 256).collect()
     library = Tokenizer.from_file(path)
     expected = sorted(library.encode(t or "", add_special_tokens=False).ids + [0] for _, t, *_ in ODD_ROWS)
-    assert sum(len(r["ids"]) for r in rows) == sum(map(len, expected))
-    whole = sorted(list(r["ids"]) for r in rows if r["length"] < 256 and r["start"] == 0)
+    assert all(len(r["ids"]) == 4 * r["length"] and zlib.crc32(r["ids"]) == r["ids_crc32"] for r in rows)
+    assert sum(r["length"] for r in rows) == sum(map(len, expected))
+    filled: dict = {}
+    for r in rows:
+        filled.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
+    for places in map(sorted, filled.values()):  # gapless from 0, within the capacity
+        assert [at for at, _ in places] == [sum(n for _, n in places[:i]) for i in range(len(places))]
+        assert sum(n for _, n in places) <= 256
+    whole = sorted(np.frombuffer(r["ids"], "<u4").tolist() for r in rows if r["length"] < 256 and r["start"] == 0)
     assert whole == [x for x in expected if len(x) < 256]
     assert packed(token_pieces(no_docs, path)).count() == 0
 

@@ -17,6 +17,8 @@ from telcolake.llm.simhash import without_near_duplicates
 from telcolake.llm.tokens import tokenizer_file
 from telcolake.sources.tables import read_table
 
+TOKENIZER = "word_bpe_49k.json"
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove documents that the quality classifier rejects."""
@@ -35,12 +37,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def mix_domains(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Draw documents so that good, poor and toxic text have their target shares of all tokens."""
-    return mixed_documents(docs, read_table(spark, tables_dir, "labels"))
+    return mixed_documents(docs, read_table(spark, tables_dir, "labels"), tokenizer_file(TOKENIZER))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack the documents' token ids into sequences of 2048."""
-    return packed(token_pieces(docs, tokenizer_file("word_bpe_49k.json")))
+    return packed(token_pieces(docs, tokenizer_file(TOKENIZER)))
 
 
 STAGES = [

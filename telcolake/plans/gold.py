@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from telcolake.operators import gold as G
 from telcolake.operators import churn as Ch
+from telcolake.operators import history as H
 from telcolake.operators import reports as R
 from telcolake.operators.identity import linked_customer_identities as link_identities
 from telcolake.plans.common import CleanedTables, cleaned_from_folder, run_concurrently
@@ -172,3 +173,21 @@ def churn_status_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = cleaned_from_folder(spark, tables_dir)
     features = Ch.churn_features(c.customers, c.billing, c.devices, c.services, c.payments)
     return Ch.churn_status_classifier(features)
+
+
+# History.
+
+def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of equal plan, carrier, place and status of each customer of a folder."""
+    folder = TableFolder(spark, tables_dir)
+    return H.customer_history(folder.customers, folder.variant_dictionaries)
+
+
+def monthly_churn_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers lost and won back in each month, from their status history."""
+    return H.monthly_churn_rate(customer_history(spark, tables_dir))
+
+
+def payments_by_plan_in_force(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly payment amounts by the plan and carrier in force at each payment."""
+    return H.payments_by_plan_in_force(cleaned_from_folder(spark, tables_dir).payments, customer_history(spark, tables_dir))

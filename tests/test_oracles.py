@@ -25,6 +25,8 @@ JOBS = {
     "unaccepted_plan_values": cleaned.unaccepted_plan_values,
     "customers_dropped_by_cleaning": cleaned.customers_dropped_by_cleaning,
     "customer_360": gold.customer_360,
+    "customer_history": gold.customer_history,
+    "monthly_churn_rate": gold.monthly_churn_rate,
     "churn_trend_by_registration_month": gold.churn_trend_by_registration_month,
 }
 for _name in gold.G.MARTS:

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -339,3 +341,17 @@ MARTS = {
     "payment_issues_stats": (payment_issues_stats, ("customers", "payments")),
     "customers_with_pending_payments": (customers_with_pending_payments, ("payments",)),
 }
+
+
+def mart_controls(marts: dict) -> DataFrame:
+    """``table_name, row_count, control_total`` per mart, to compare one publication with another.
+
+    The total sums all counts and amounts, NULLs as 0; customer ids are neither.
+    """
+    def controls(name: str, mart: DataFrame) -> DataFrame:
+        summed = [c for c, kind in mart.dtypes if (kind == "bigint" or kind.startswith("decimal")) and c != "customer_id"]
+        total = sum((F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,2)") for c in summed), F.lit(0))
+        return mart.agg(F.count(F.lit(1)).alias("row_count"), total.cast("decimal(38,2)").alias("control_total")).select(
+            F.lit(name).alias("table_name"), "*")
+
+    return reduce(DataFrame.unionByName, [controls(name, mart) for name, mart in marts.items()])

@@ -35,3 +35,19 @@ def upsert_by_key(target: DataFrame | None, delta: DataFrame, key) -> DataFrame:
         return delta
     kept = target.join(delta.select(*keys).distinct(), keys, "left_anti")
     return kept.unionByName(delta.select(*target.columns))
+
+
+def compare_versions(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """One row that says how two versions of a table differ, rows matched by ``key``.
+
+    ``rows_before, rows_after, removed, added, changed``; a row changed if any other column differs, two NULLs being
+    equal. Keys must be unique within each version.
+    """
+    rest = [c for c in after.columns if c != key]
+    one = lambda df, name: df.select(F.col(key).alias("_key"), F.struct(*rest).alias(name))
+    both = one(before, "_old").join(one(after, "_new"), "_key", "full_outer")
+    count = lambda condition, name: F.count_if(condition).alias(name)
+    old, new = F.col("_old"), F.col("_new")
+    return both.agg(
+        count(old.isNotNull(), "rows_before"), count(new.isNotNull(), "rows_after"), count(new.isNull(), "removed"),
+        count(old.isNull(), "added"), count(old.isNotNull() & new.isNotNull() & ~old.eqNullSafe(new), "changed"))

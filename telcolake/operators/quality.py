@@ -71,36 +71,71 @@ class Check:
     parent_field: str | None = None
 
 
-def _failures(check: Check, tables: dict) -> DataFrame:
-    """A one-row frame with the number of violating rows of ``check``."""
+ROW_CHECKS = ("not_null", "accepted_values")
+
+
+def _row_failures(table: str, df: DataFrame, checks: list) -> DataFrame:
+    """Failures of all checks that look at single rows, from one scan of the table."""
+    def violated(check: Check):
+        c = F.col(check.column)
+        return c.isNull() if check.kind == "not_null" else c.isNotNull() & ~c.isin(*check.values)
+
+    counts = df.agg(*[F.count_if(violated(c)).alias(f"_{i}") for i, c in enumerate(checks)])
+    return counts.select(F.inline(F.array(*[F.struct(
+        F.lit(table).alias("table_name"), F.lit(c.column).alias("column_name"), F.lit(c.kind).alias("check_name"),
+        F.col(f"_{i}").alias("failures")) for i, c in enumerate(checks)])))
+
+
+def _key_failures(check: Check, tables: dict) -> DataFrame:
+    """Failures of a check that brings equal values together."""
     df = tables[check.table]
-    c = F.col(check.column)
-    if check.kind == "not_null":
-        bad = df.agg(F.count_if(c.isNull()).alias("failures"))
-    elif check.kind == "unique":
+    if check.kind == "unique":
         bad = check_unique(df, check.column).agg(F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("failures"))
-    elif check.kind == "accepted_values":
-        bad = df.agg(F.count_if(c.isNotNull() & ~c.isin(*check.values)).alias("failures"))
     elif check.kind == "relationships":
-        parent = tables[check.parent]
-        bad = check_relationships(df, check.column, parent, check.parent_field).agg(
-            F.count(F.lit(1)).alias("failures")
-        )
+        bad = check_relationships(df, check.column, tables[check.parent], check.parent_field).agg(
+            F.count(F.lit(1)).alias("failures"))
     else:
         raise ValueError(f"unknown check kind {check.kind!r}")
-    return bad.select(
-        F.lit(check.table).alias("table_name"),
-        F.lit(check.column).alias("column_name"),
-        F.lit(check.kind).alias("check_name"),
-        F.col("failures").cast("long").alias("failures"),
-    )
+    return bad.select(F.lit(check.table).alias("table_name"), F.lit(check.column).alias("column_name"),
+                      F.lit(check.kind).alias("check_name"), "failures")
 
 
 def quality_report(tables: dict, checks) -> DataFrame:
-    """One row per check: table, column, check name, number of failures and whether it passed."""
-    rows = [_failures(c, tables) for c in checks]
-    report = reduce(DataFrame.unionByName, rows)
-    return report.withColumn("passed", F.col("failures") == 0).select(*REPORT_COLUMNS)
+    """One row per check: table, column, check name, number of failures and whether it passed.
+
+    All checks of a table that look at single rows share one scan.
+    """
+    by_row: dict = {}
+    for check in checks:
+        if check.kind in ROW_CHECKS:
+            by_row.setdefault(check.table, []).append(check)
+    rows = [_row_failures(table, tables[table], own) for table, own in by_row.items()]
+    rows += [_key_failures(c, tables) for c in checks if c.kind not in ROW_CHECKS]
+    return reduce(DataFrame.unionByName, rows).withColumn("passed", F.col("failures") == 0).select(*REPORT_COLUMNS)
+
+
+# The customer key of the typed layer, and the columns from which the cleaned layer makes its ids.
+TYPED_COMBINATIONS = {
+    "customers": ("customer_id",),
+    "customer_billing": ("customer_id", "last_payment_date", "monthly_bill_usd"),
+    "customer_location": ("customer_id", "latitude", "longitude"),
+    "customer_services": ("customer_id", "service", "ingestion_timestamp"),
+    "devices": ("customer_id", "device_brand", "device_model"),
+}
+
+
+def unique_combination_report(tables: dict, combinations: dict) -> DataFrame:
+    """Per table, how many combinations of its columns occur in several rows, and how many rows are surplus.
+
+    Values compare as given, NULLs with each other too. Each table is grouped once; tasks count their own rows first.
+    """
+    rows = []
+    for name, columns in combinations.items():
+        repeated = check_unique_combination(tables[name], list(columns))
+        rows.append(repeated.agg(
+            F.count(F.lit(1)).alias("failures"), F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("surplus_rows"),
+        ).select(F.lit(name).alias("table_name"), F.array(*map(F.lit, columns)).alias("column_names"), "*"))
+    return reduce(DataFrame.unionByName, rows).withColumn("passed", F.col("failures") == 0)
 
 
 def cleaned_layer_checks(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from telcolake import rules
 from telcolake.operators import cleaned as T
 from telcolake.operators import quality as Q
-from telcolake.operators.incremental import max_timestamp, newer_than, upsert_by_key
+from telcolake.operators.incremental import compare_versions, max_timestamp, newer_than
 from telcolake.plans.common import cleaned_from_folder, run_concurrently, typed_tables
 from telcolake.plans.silver import table_counts
+from telcolake.sources.keyed import KeyedTables
 from telcolake.sources.storage import VersionedTable, Warehouse, new_workspace
 from telcolake.sources.tables import TableFolder
 
@@ -54,19 +56,19 @@ INCREMENTAL_CHILDREN = {
 
 
 def refresh_child(
-    target: VersionedTable, source: DataFrame, customers: DataFrame, name: str,
+    tables: KeyedTables, source: DataFrame, customers: DataFrame, name: str,
     as_of: _dt.date = rules.DEFAULT_AS_OF,
 ) -> DataFrame:
     """One incremental run of a child table: clean the source rows newer than the target and upsert them.
 
     The target's greatest timestamp is read before the run; late rows are
-    ignored and an empty or missing target is a first run. The result is written
-    as a new version, so a failed run leaves the target as it was.
+    ignored and an empty or missing target is a first run. Only the parts of the
+    table that new rows fall into are written anew, and a failed run leaves the
+    target as it was.
     """
     _, clean, key = INCREMENTAL_CHILDREN[name]
-    current = target.read()
-    delta = clean(newer_than(source, max_timestamp(current)), customers, as_of)
-    return target.write(upsert_by_key(current, delta, key))
+    delta = clean(newer_than(source, max_timestamp(tables.read(name))), customers, as_of)
+    return tables.upsert(name, delta, key)
 
 
 def _before(df: DataFrame, instant) -> DataFrame:
@@ -79,13 +81,36 @@ def incremental_refresh(spark: SparkSession, tables_dir: str, name: str, target_
     folder = TableFolder(spark, tables_dir)
     source_name = INCREMENTAL_CHILDREN[name][0]
     source = folder.read(source_name)
-    target = VersionedTable(spark, target_root or new_workspace(spark, "incremental") + f"/{name}")
+    target = KeyedTables(spark, target_root or new_workspace(spark, "incremental"))
     early_customers = T.known_customer_ids(_before(folder.customers, cutoff))
     refresh_child(target, _before(source, cutoff), early_customers, name)
     all_customers = T.known_customer_ids(folder.customers)
     return refresh_child(target, source, all_customers, name)
 
 
+def full_refresh_cleaned_layer(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild the four incrementally kept tables from all rows and tell how each changed.
+
+    Rebuilding removes rows of customers who have left the dimension and takes in rows that came late. The four tables
+    change at once: until then, and if the rebuild fails, readers see the old ones.
+    """
+    tables = KeyedTables(spark, root or new_workspace(spark, "full-refresh"))
+    for name in INCREMENTAL_CHILDREN:
+        incremental_refresh(spark, tables_dir, name, tables.root)
+    return rebuild_children(tables, typed_tables(TableFolder(spark, tables_dir)))
+
+
+def rebuild_children(tables: KeyedTables, typed: dict, as_of: _dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
+    """Replace the incrementally kept tables by ones built from all typed rows; one row of differences per table."""
+    before = {name: tables.read(name) for name in INCREMENTAL_CHILDREN}
+    customers = T.known_customer_ids(typed["customers"])
+    after = tables.replace({
+        name: (clean(typed[source], customers, as_of), key) for name, (source, clean, key) in INCREMENTAL_CHILDREN.items()})
+    changes = [compare_versions(before[name], after[name], key).select(F.lit(name).alias("table_name"), "*")
+               for name, (_, _, key) in INCREMENTAL_CHILDREN.items()]
+    return reduce(DataFrame.unionByName, changes)
+
+
 def incremental_billing_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incremental_refresh(spark, tables_dir, "billing_cleaned")
 
@@ -124,7 +149,7 @@ def write_cleaned_layer(typed: dict, dictionary: DataFrame, warehouse: Warehouse
     customers = warehouse.replace("cleaned", "customers_cleaned", T.customers_cleaned(typed["customers"], dictionary, as_of))
     written = {"customers_cleaned": customers}
     for name, (source_name, _, _) in INCREMENTAL_CHILDREN.items():
-        written[name] = refresh_child(warehouse.table("cleaned", name), typed[source_name], customers, name, as_of)
+        written[name] = refresh_child(warehouse.keyed("cleaned"), typed[source_name], customers, name, as_of)
     written["devices_cleaned"] = warehouse.replace(
         "cleaned", "devices_cleaned", T.devices_cleaned(typed["devices"], customers, dictionary)
     )
@@ -171,6 +196,13 @@ def quality_report_silver(spark: SparkSession, tables_dir: str, report_root: str
     return target.write(Q.quality_report(tables, Q.typed_layer_checks()))
 
 
+def unique_combination_report(spark: SparkSession, tables_dir: str, report_root: str | None = None) -> DataFrame:
+    """Repeated column combinations in the typed layer, written as a table; versioned rows are expected to repeat."""
+    tables = typed_tables(TableFolder(spark, tables_dir))
+    target = VersionedTable(spark, report_root or new_workspace(spark, "quality") + "/unique_combination_report")
+    return target.write(Q.unique_combination_report(tables, Q.TYPED_COMBINATIONS))
+
+
 def duplicate_customer_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.duplicate_customer_versions(TableFolder(spark, tables_dir).customers)
 

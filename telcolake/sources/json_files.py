@@ -38,16 +38,18 @@ def scan_json_array_files(spark: SparkSession, path: str) -> DataFrame:
     return good.unionByName(bad)
 
 
-def scan_json_lines(spark: SparkSession, path: str) -> DataFrame:
+def scan_json_lines(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
     """One row per line of JSON Lines files under ``path``, text kept as landed, blank lines too.
 
+    Records end at line breaks, or at ``separator`` where records themselves may have some.
+
     ``record_pos`` is the 0-based position among a file's lines. Large
     files are split across tasks: each split numbers its own lines, and only the
     small table of per-split line counts is ordered per file to find each split's
     offset, so no task ever sorts a whole file.
     """
     lines = (
-        spark.read.option("recursiveFileLookup", "true").text(path)
+        spark.read.option("recursiveFileLookup", "true").text(path, lineSep=separator)
         .select(
             F.col("_metadata.file_path").alias("source_file_name"),
             F.col("_metadata.file_block_start").alias("_block"),
@@ -79,6 +81,19 @@ def landed_file_digests(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def dated_deliveries(files: DataFrame) -> DataFrame:
+    """Deliveries of files that lie in folders ``landed_at=<microseconds>/delivery_id=<id>/source_file_name=<name>``.
+
+    Names are unescaped, so a file keeps its own name and landing time however it was copied. ``path`` is that of the file.
+    """
+    part = lambda name: F.regexp_extract("source_file_name", f"/{name}=([^/]*)/", 1)
+    return files.select(
+        part("delivery_id").cast("long").alias("delivery_id"), F.url_decode(F.replace(
+            part("source_file_name"), F.lit("+"), F.lit("%2B"))).alias("name"),
+        "content_md5", F.timestamp_micros(part("landed_at").cast("long")).alias("landed_at"),
+        F.col("source_file_name").alias("path")).withColumnRenamed("name", "source_file_name")
+
+
 def skip_loaded_files(files: DataFrame, ledger: DataFrame | None) -> DataFrame:
     """Files whose digest differs from the latest one recorded for their name in ``ledger``."""
     if ledger is None:

@@ -165,5 +165,12 @@ class Warehouse:
     def replace(self, layer: str, name: str, df: DataFrame) -> DataFrame:
         return self.table(layer, name).write(df)
 
+    def keyed(self, layer: str) -> "KeyedTables":
+        """The layer's tables that are kept by upserts."""
+        from telcolake.sources.keyed import KeyedTables
+
+        return KeyedTables(self.spark, f"{self.root}/{layer}/keyed")
+
     def read(self, layer: str, name: str) -> DataFrame | None:
-        return self.table(layer, name).read()
+        found = self.table(layer, name).read()
+        return self.keyed(layer).read(name) if found is None else found

@@ -25,6 +25,7 @@ JOBS = {
     "unaccepted_plan_values": cleaned.unaccepted_plan_values,
     "customers_dropped_by_cleaning": cleaned.customers_dropped_by_cleaning,
     "customer_360": gold.customer_360,
+    "unique_combination_report": cleaned.unique_combination_report,
     "customer_history": gold.customer_history,
     "monthly_churn_rate": gold.monthly_churn_rate,
     "churn_trend_by_registration_month": gold.churn_trend_by_registration_month,

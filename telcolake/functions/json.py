@@ -17,12 +17,14 @@ def parse(raw: Column) -> Column:
     """Parse JSON text into a variant; NULL when the text is not one JSON value.
 
     Text with a repeated object key is rejected too. The parser itself ignores what follows a value, so the text is
-    read as the first element of an array whose second and last element is a mark.
+    read as the first element of an array whose second and last element is a mark. The mark is a digest of the text,
+    which the text itself cannot hold.
     """
-    closed = F.try_parse_json(F.concat(F.lit("["), raw, F.lit(',"end"]')))
+    mark = F.md5(raw)
+    closed = F.try_parse_json(F.concat(F.lit("["), raw, F.lit(',"'), mark, F.lit('"]')))
 
     def only(v: Column) -> Column:
-        marked = (F.try_variant_get(v, "$[1]", "string") == "end") & F.try_variant_get(v, "$[2]", "variant").isNull()
+        marked = (F.try_variant_get(v, "$[1]", "string") == mark) & F.try_variant_get(v, "$[2]", "variant").isNull()
         return F.when(marked, F.try_variant_get(v, "$[0]", "variant"))
 
     return F.transform(F.array(closed), only)[0]

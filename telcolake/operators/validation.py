@@ -14,6 +14,7 @@ from pyspark.sql.types import TimestampType
 
 from telcolake import rules
 from telcolake.functions import json as J
+from telcolake.functions.json_values import json_digest, json_field_types
 
 _PARSED = "_record"
 
@@ -118,11 +119,11 @@ def validation_summary(validated: DataFrame, keys: tuple = ("delivery_id",)) ->
 
 
 def record_hash(raw: Column) -> Column:
-    """SHA-256 hex of the record's JSON value, independent of key order, spacing and escaping.
+    """SHA-256 hex of the record's JSON value, independent of key order, spacing, escaping and how numbers are written.
 
-    NULL when the text is not one JSON value.
+    Of a repeated key the last value counts. NULL when the text is not one JSON value.
     """
-    return F.sha2(J.to_text(J.parse(raw)), 256)
+    return json_digest(raw)
 
 
 def hash_records(df: DataFrame, raw_col: str = "raw") -> DataFrame:
@@ -174,3 +175,18 @@ def gate_batch_on_valid(validated: DataFrame, batch_col: str = "delivery_id") ->
     """
     good = validated.filter("record_validated").select(batch_col).distinct()
     return validated.join(good, batch_col, "left_semi")
+
+
+def field_profile(records: DataFrame, deliveries: DataFrame, contract: tuple = rules.CUSTOMER_RECORD_CONTRACT) -> DataFrame:
+    """Which top-level fields and value types records carry, how often, and since when, to spot drift from the contract.
+
+    Records that are not one JSON object are left out; valid or not, all others count. ``first_landed`` and
+    ``last_landed`` are NULL for fields whose deliveries are unknown. Fields are counted per delivery first, so landing
+    times join a small table.
+    """
+    fields = records.select("delivery_id", F.explode(json_field_types(F.col("raw"))).alias("f")).select("delivery_id", "f.*")
+    by_delivery = fields.groupBy("delivery_id", "field", "json_type").agg(F.count(F.lit(1)).alias("n"))
+    return by_delivery.join(deliveries.select("delivery_id", "landed_at"), "delivery_id", "left").groupBy(
+        "field", "json_type").agg(
+        F.sum("n").alias("records"), F.col("field").isin(*[r.name for r in contract]).alias("in_contract"),
+        F.min("landed_at").alias("first_landed"), F.max("landed_at").alias("last_landed"))

@@ -55,12 +55,18 @@ def delivery_validation_summary(spark: SparkSession, tables_dir: str) -> DataFra
 
 def landed_record_hashes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A key-order independent content hash per landed record, with the number of copies."""
-    hashed = V.hash_records(TableFolder(spark, tables_dir).customer_json).select(
+    hashed = V.hash_records(spread_thin_input(TableFolder(spark, tables_dir).customer_json)).select(
         "delivery_id", "record_pos", "record_hash"
     )
     return V.count_copies(hashed).select("delivery_id", "record_pos", "record_hash", "copies")
 
 
+def landed_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fields and value types that the landed records carry, and when they were first and last seen."""
+    folder = TableFolder(spark, tables_dir)
+    return V.field_profile(spread_thin_input(folder.customer_json), folder.landed_files)
+
+
 def gate_batches_on_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of deliveries that hold at least one valid record."""
     gated = V.gate_batch_on_valid(validated_records(spark, tables_dir))

@@ -122,3 +122,33 @@ def test_a_record_is_exactly_one_json_value(spark, raw):
     text = json.dumps(record())
     out = _validate(spark, raw.replace("{}", text), text + "  ")  # white space may follow
     assert (out[0]["record_validated"], out[1]["record_validated"]) == (False, True)
+
+
+def test_hash_follows_the_value_not_its_spelling(spark):
+    # Made-up texts, broken ones among them.
+    same = ['{"a":100}', '{"a":1e2}', '{"a":100.0}', '{"a":1,"\\u0061":1000E-1}']
+    apart = ['{"a":"100"}', '{"a":[100]}', '{"a":-100}', '{"a":9007199254740993}', '{"a":9007199254740992}', '{"a":0.1}', '{"a":{"b":0}}', '{"a":{"b":[]}}', "true", "1"]
+    none = ["", "{", "NaN", '{"a":1},"end"]', '{"a":1} 2', "'a'", None]
+    df = spark.createDataFrame(landed_rows(*same, *apart) + [(2, i, t) for i, t in enumerate(none)], LANDED_SCHEMA)
+    rows = V.hash_records(df).collect()
+    hashes = {(r["delivery_id"], r["record_pos"]): r["record_hash"] for r in rows}
+    assert len({hashes[1, i] for i in range(len(same))}) == 1
+    assert len({hashes[1, i] for i in range(len(same) + len(apart))}) == 1 + len(apart)
+    assert {hashes[2, i] for i in range(len(none))} == {None}
+
+
+def test_text_after_a_record_makes_it_invalid(spark):
+    good = json.dumps(record())
+    df = spark.createDataFrame(landed_rows(good, good + ',"end"]', good + ',"end"], 5', good + " x", good + "\n"), LANDED_SCHEMA)
+    assert [r["record_validated"] for r in V.validate_records(df).orderBy("record_pos").collect()] == [True, False, False, False, True]
+
+
+def test_field_profile_counts_fields_as_they_are(spark):
+    # Made-up records; the first repeats a key and escapes another, two are no objects, one has an unknown delivery.
+    rows = [(1, 0, '{"age": 1, "\\u0061ge": "x", "Age": null, "e\\u0301 ": {}}'), (1, 1, '{"age":true}'), (2, 0, '{"age":"y"}'), (9, 0, '{"age":[1]}'),
+            (1, 2, "[1]"), (1, 3, '{"age":1')]
+    landed = spark.sql("SELECT * FROM VALUES (1L, TIMESTAMP '2024-01-01'), (2L, TIMESTAMP '2024-02-01') AS t(delivery_id, landed_at)")
+    found = {(r["field"], r["json_type"]): r for r in V.field_profile(spark.createDataFrame(rows, LANDED_SCHEMA), landed).collect()}
+    assert {k: (r["records"], r["in_contract"]) for k, r in found.items()} == {
+        ("age", "string"): (2, True), ("Age", "null"): (1, False), ("é ", "object"): (1, False), ("age", "boolean"): (1, True), ("age", "array"): (1, True)}
+    assert found["age", "string"]["last_landed"].month == 2 and found["age", "array"]["first_landed"] is None

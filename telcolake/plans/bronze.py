@@ -19,6 +19,7 @@ from telcolake.operators import validation as V
 from telcolake.operators.relational import spread_thin_input
 from telcolake.plans.common import validated_records
 from telcolake.sources import dictionaries as Dct
+from telcolake.sources.json_arrays import NotAnArrayError, split_json_array_file
 from telcolake.sources.storage import AppendTable, VersionedTable, new_workspace
 from telcolake.sources.tables import TableFolder
 
@@ -218,3 +219,25 @@ def ingest_landing_folder(
         deliveries.select("delivery_id", "source_file_name"), "source_file_name", "inner"
     ).select("delivery_id", "record_pos", "raw")
     return ingest_deliveries(deliveries, records, ledger, bronze, load_time)
+
+
+def load_json_array_file(spark: SparkSession, path: str, bronze: AppendTable, source_system: str = "S3",
+                         load_time: _dt.datetime | None = None) -> int:
+    """Load one JSON array file, larger than any worker's memory if need be; return the number of rows appended.
+
+    All elements load, valid and rejected, unless none is valid. A file that is not one whole JSON array raises
+    ``NotAnArrayError`` and loads nothing. Positions are long here, so give such files a bronze table of their own.
+    """
+    load_time = load_time or _dt.datetime.now(_dt.timezone.utc)
+    workspace = new_workspace(spark, "array-file")
+    V.validate_records(split_json_array_file(spark, path, f"{workspace}/pieces")).write.parquet(f"{workspace}/validated")
+    validated = spark.read.parquet(f"{workspace}/validated")
+    # Validation refuses objects that repeat a key, which are JSON values all the same; only refused texts are read again.
+    refused = validated.filter(F.col("raw").isNull() | ~F.is_valid_utf8("raw") | (F.col("validation_error") == "record:json"))
+    if not refused.filter(V.record_hash(F.col("raw")).isNull() | ~F.is_valid_utf8("raw")).isEmpty():
+        raise NotAnArrayError(f"{path} is not one whole JSON array")
+    if validated.filter("record_validated").isEmpty():
+        return 0
+    delivery = {"delivery_id": F.xxhash64(F.lit(path), F.lit(load_time)), "source_file_name": F.lit(path)}
+    rows = V.add_audit_metadata(validated.withColumns(delivery), uuid.uuid4().hex, load_time, F.lit(source_system))
+    return bronze.append(rows)

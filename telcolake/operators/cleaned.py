@@ -34,7 +34,7 @@ SERVICE_COLUMNS = ("service_id", "customer_id", "service_type", "ingestion_times
 DEVICE_COLUMNS = ("device_id", "customer_id", "brand", "model", "ingestion_timestamp")
 
 
-def _kept_by_dimension(email, age):
+def kept_by_dimension(email, age):
     """Whether a customer's newest version stays in the dimension: a valid e-mail and age."""
     return clean_email(email).isNotNull() & null_out_of_range(age, rules.AGE_RANGE).isNotNull()
 
@@ -49,7 +49,7 @@ def known_customer_ids(customers: DataFrame) -> DataFrame:
     narrow = customers.select("customer_id", "email", "age", *LATEST_ORDER)
     latest = keep_latest(narrow, ["customer_id"])
     return latest.filter(
-        F.col("customer_id").isNotNull() & _kept_by_dimension(F.col("email"), F.col("age"))
+        F.col("customer_id").isNotNull() & kept_by_dimension(F.col("email"), F.col("age"))
     ).select("customer_id")
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from telcolake.operators import ingest as I
 from telcolake.operators import silver as S
 from telcolake.operators import validation as V
+from telcolake.operators.reconciliation import reconcile_deliveries, record_outcomes
 from telcolake.operators.relational import spread_thin_input
 from telcolake.plans.common import validated_records
 from telcolake.sources import dictionaries as Dct
@@ -68,6 +69,19 @@ def landed_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.field_profile(spread_thin_input(folder.customer_json), folder.landed_files)
 
 
+def landed_record_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account for every landed record of each delivery: rejected, untyped, superseded, dropped or current.
+
+    Records are parsed once; the few columns that decide their fate are written and then read for both counts.
+    """
+    folder = TableFolder(spark, tables_dir)
+    records = spread_thin_input(folder.customer_json).join(
+        folder.landed_files.select("delivery_id", "source_file_name", "landed_at"), "delivery_id")
+    outcomes = new_workspace(spark, "reconciliation") + "/outcomes"
+    record_outcomes(V.validate_records(records, parsed_col=S.RECORD), S.RECORD).write.parquet(outcomes)
+    return reconcile_deliveries(folder.landed_files, spark.read.parquet(outcomes))
+
+
 def gate_batches_on_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of deliveries that hold at least one valid record."""
     gated = V.gate_batch_on_valid(validated_records(spark, tables_dir))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from telcolake import rules
 from telcolake.operators import cleaned as T
 from telcolake.operators import quality as Q
+from telcolake.operators import spellings
 from telcolake.operators.incremental import compare_versions, max_timestamp, newer_than
 from telcolake.plans.common import cleaned_from_folder, run_concurrently, typed_tables
 from telcolake.plans.silver import table_counts
@@ -223,6 +224,12 @@ def unaccepted_plan_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.unaccepted_values(customers, "plan_type", rules.TYPED_ACCEPTED_PLAN_TYPES)
 
 
+def unmapped_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spellings in the typed tables that the variant dictionary lacks, with the nearest standard."""
+    folder = TableFolder(spark, tables_dir)
+    return spellings.unmapped_spellings(folder.customers, folder.devices, folder.variant_dictionaries)
+
+
 def customers_dropped_by_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = TableFolder(spark, tables_dir)
     return Q.customers_dropped_by_cleaning(folder.customers, T.known_customer_ids(folder.customers))

@@ -90,3 +90,29 @@ def json_field_types(raw: Column) -> Column:
         return texts.map(field_types)
 
     return types(raw)
+
+
+def _has_value(text: str | None, field: str, wanted: set) -> bool | None:
+    """Whether an object's ``field`` is a number or string whose written form is wanted; None if the text is no object."""
+    try:
+        value = _DECODER.decode(text)
+    except (TypeError, ValueError, RecursionError):
+        return None
+    if not isinstance(value, dict):
+        return None
+    found = value.get(field)
+    return isinstance(found, str) and _written(found) in wanted
+
+
+def names_customer(ids: list, field: str = "customer_id"):
+    """A column function: whether a JSON object's ``field`` is one of ``ids``, as a number or as text.
+
+    NULL for texts that are not one JSON object. Of a repeated key the last value counts.
+    """
+    wanted = {_written(form) for i in ids for form in (_number(str(i)), str(i))}
+
+    @F.pandas_udf("boolean")
+    def named(texts: pd.Series) -> pd.Series:
+        return pd.Series([_has_value(t, field, wanted) for t in texts], dtype="object")
+
+    return named

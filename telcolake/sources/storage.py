@@ -100,6 +100,13 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(cur[1])
 
+    def earlier_versions(self) -> list:
+        """Folders of versions that later ones replaced, oldest first; no reader needs them any more."""
+        log, cur = self._log(), self.current()
+        if cur is None:
+            return []
+        return [r["path"] for r in log.filter(F.col("path") != cur[1]).orderBy("version").collect()]
+
     def write(self, df: DataFrame, partition_by: tuple = ()) -> DataFrame:
         """Write ``df`` as the next version and return it read back from storage."""
         cur = self.current()

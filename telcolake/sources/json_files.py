@@ -1,7 +1,7 @@
 """Landing-folder sources: JSON record files and their content digests.
 
 A landed file holds either one JSON array of customer objects or JSON Lines.
-Array files cannot be split, so each is one task; scale comes from many files.
+Each array file is one task here, and scale comes from many files; ``json_arrays`` splits a single large one.
 JSON Lines files are split by Spark like any text file.
 """
 

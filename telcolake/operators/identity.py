@@ -5,9 +5,10 @@ alternating minimum-label propagation: every contact takes the smallest label of
 its ids, then every id the smallest label of its contacts, and every id then
 jumps to its label's label, until no label changes. Each step is a grouped
 ``min`` with partial aggregation, so a contact shared by a large share of the
-ids never materialises the pairs between them; joins on a label shared by a
-large component are split by adaptive execution. Lineage is cut with reliable
-checkpoints in the session's checkpoint folder.
+ids never materialises the pairs between them. Labels come back to the ids by
+lookups that spread the rows of a common contact or label over all tasks, so no
+task gathers a large component. Each round's labels are written to the session's
+shared folder.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telcolake.functions.text import contact_email_key, contact_phone_key
-from telcolake.sources.storage import ensure_checkpoint_dir
+from telcolake.operators.relational import look_up, most_frequent
+from telcolake.sources.storage import stored
 
 
 def contact_edges(customers: DataFrame) -> DataFrame:
@@ -32,28 +34,29 @@ def contact_edges(customers: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, node: str = "customer_id", via: str = "contact",
                          max_iterations: int = 100) -> DataFrame:
     """``(node, component)`` for every node with an edge; the component is its smallest node id."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.select(node, via).checkpoint()
-    labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
+    edges = stored(edges.select(node, via), "component-edges")
+    common_nodes = stored(most_frequent(edges, node), "common-nodes")
+    common_vias = stored(most_frequent(edges, via), "common-contacts")
+    labels = edges.select(node).distinct().withColumn("label", F.col(node))
     for _ in range(max_iterations):
-        via_label = edges.join(labels, node).groupBy(via).agg(F.min("label").alias("vlabel"))
-        proposed = edges.join(via_label, via).groupBy(node).agg(F.min("vlabel").alias("new_label"))
+        via_label = look_up(edges, labels, node, common_nodes).groupBy(via).agg(F.min("label").alias("vlabel"))
+        proposed = look_up(edges, via_label, via, common_vias).groupBy(node).agg(F.min("vlabel").alias("new_label"))
         candidate = F.coalesce("new_label", "label")
-        stepped = labels.join(proposed, node, "left").select(
+        stepped = stored(labels.join(proposed, node, "left").select(
             node,
             F.least(F.col("label"), candidate).alias("label"),
             (candidate < F.col("label")).alias("_changed"),
-        )
+        ), "component-steps")
         # Pointer jumping: a label is itself a node of the same component, so a
         # node may take its label's label. Long chains then settle in a number of
         # rounds that grows with the logarithm of their length.
-        parents = stepped.select(F.col(node).alias("label"), F.col("label").alias("_jump"))
-        updated = stepped.join(parents, "label", "left").select(
+        jumps = stepped.filter(F.col("label") < F.col(node)).select(
+            F.col(node).alias("label"), F.col("label").alias("_jump"))
+        updated = stored(look_up(stepped, jumps, "label", most_frequent(stepped, "label")).select(
             node,
-            F.least(F.col("label"), F.coalesce("_jump", "label")).alias("label"),
-            (F.col("_changed") | (F.coalesce("_jump", "label") < F.col("label"))).alias("_changed"),
-        ).checkpoint()
+            F.coalesce("_jump", "label").alias("label"),
+            (F.col("_changed") | F.col("_jump").isNotNull()).alias("_changed"),
+        ), "component-labels")
         changed = updated.filter("_changed").limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:

@@ -28,6 +28,30 @@ def keep_latest(df: DataFrame, keys, order=LATEST_ORDER) -> DataFrame:
     )
 
 
+def most_frequent(rows: DataFrame, key: str, how_many: int = 1000) -> DataFrame:
+    """The ``how_many`` most frequent values of ``key``; any other value holds at most one ``how_many``-th of the rows."""
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    return counts.orderBy(F.desc("_rows"), key).limit(how_many).select(key)
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, frequent: DataFrame) -> DataFrame:
+    """Left join of ``rows`` to ``table``, which has one row per ``key``, without gathering a common key in one task.
+
+    The keys in ``frequent`` (a bounded list, see ``most_frequent``) are looked up in a broadcast copy of their table
+    rows. Their rows pass the join of the other keys spread over all tasks by a hash of the whole row.
+    """
+    values = [c for c in table.columns if c != key]
+    common = frequent.join(table, key, "left").select(key, F.struct(*values).alias("_common"))
+    spread = F.when(F.col("_common").isNotNull(), F.xxhash64(*rows.columns))
+    others = table.select(key, F.struct(*values).alias("_other")).withColumn("_spread", F.lit(0).cast("long"))
+    return (
+        rows.join(F.broadcast(common), key, "left")
+        .withColumn("_spread", F.coalesce(spread, F.lit(0).cast("long")))
+        .join(others, [key, "_spread"], "left")
+        .select(*rows.columns, *[F.coalesce(f"_common.{c}", f"_other.{c}").alias(c) for c in values])
+    )
+
+
 def spread_thin_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread an input read as fewer partitions than the cluster has cores before costly row-wise work.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from telcolake.functions.text import contact_email_key, contact_phone_key
 from telcolake.operators import reports as R
 from telcolake.operators.identity import linked_customer_identities
+from telcolake.operators.relational import look_up, most_frequent
 from telcolake.operators.incremental import upsert_by_key
 from telcolake.plans import cleaned, gold
 from telcolake.plans.common import cleaned_from_folder
@@ -177,3 +178,19 @@ def test_identity_long_chain_converges(spark):
     df = spark.createDataFrame(rows, "customer_id bigint, email string, phone_number string")
     got = {r[0]: (r[1], r[2]) for r in linked_customer_identities(df).collect()}
     assert got == {i: (0, n) for i in range(n)}
+
+
+def test_lookup_spreads_common_keys(spark):
+    rows = spark.range(3000).select("id", F.when(F.col("id") < 2000, 7).otherwise(F.col("id") % 50).alias("k"))
+    table = spark.createDataFrame([(i, i * 10) for i in range(40)], "k bigint, value bigint")
+    found = look_up(rows, table, "k", most_frequent(rows, "k", 3))
+    expected = {(i, k, k * 10 if k < 40 else None) for i in range(3000) for k in [7 if i < 2000 else i % 50]}
+    assert {tuple(r) for r in found.collect()} == expected and found.count() == 3000
+    assert [r["k"] for r in most_frequent(rows, "k", 1).collect()] == [7]
+
+
+def test_one_contact_shared_by_most_customers(spark):
+    rows = [(i, "shared@x.co" if i % 3 else f"e{i}@x.co", f"{1000000 + i // 2}") for i in range(1, 3000)]
+    df = spark.createDataFrame(rows, "customer_id bigint, email string, phone_number string")
+    got = {r[0]: (r[1], r[2]) for r in linked_customer_identities(df).collect()}
+    assert got == {i: (1, 2999) for i in range(1, 3000)}

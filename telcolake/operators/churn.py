@@ -1,4 +1,4 @@
-"""Churn-status classifier: predict which customers are inactive or suspended.
+"""Churn classifier: predict which customers are, or will later be found, inactive or suspended.
 
 Features come from the cleaned tables, each child reduced to one row per
 customer before the joins: profile (age, credit score, plan, carrier, country),
@@ -6,21 +6,23 @@ billing (rows, highest and mean bill, data allowance), devices (distinct
 brands), services (distinct types) and payments (count, failure and pending
 shares). A logistic regression from Spark ML is fitted on a training split of
 the customers whose status is known and scored on every customer; the held-out
-split measures it.
+split measures it. The forecast learns from statuses observed after the features'
+time, so it tells who is likely to leave, not who has left.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telcolake import rules
+from telcolake.operators.cleaning import standardize_statuses
+from telcolake.sources.storage import stored
 
 CATEGORICAL = ("plan_type", "operator", "country")
 NUMERIC = (
@@ -29,6 +31,11 @@ NUMERIC = (
 )
 
 
+def churned(status: Column) -> Column:
+    """1.0 for inactive or suspended, 0.0 for active, NULL for any other status."""
+    return F.when(status.isin(*rules.CHURNED_STATUSES), F.lit(1.0)).when(status == F.lit("active"), F.lit(0.0))
+
+
 def churn_features(
     customers: DataFrame, billing: DataFrame, devices: DataFrame, services: DataFrame, payments: DataFrame
 ) -> DataFrame:
@@ -60,54 +67,64 @@ def churn_features(
     joined = base
     for part in (bills, brands, svc, pay):
         joined = joined.join(part, "customer_id", "left")
-    label = (
-        F.when(F.col("status").isin(*rules.CHURNED_STATUSES), F.lit(1.0))
-        .when(F.col("status") == F.lit("active"), F.lit(0.0))
-    )
     filled = {c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in NUMERIC}
     filled.update({c: F.coalesce(F.col(c), F.lit("unknown")) for c in CATEGORICAL})
-    return joined.withColumns(filled).withColumn("label", label)
+    return joined.withColumns(filled).withColumn("label", churned(F.col("status")))
 
 
-def churn_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
+def churn_pipeline(reg_param: float = 0.01, max_iter: int = 50, categories: tuple = CATEGORICAL) -> Pipeline:
     """Index and one-hot encode the categories, assemble the features, fit a logistic regression."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
-                            outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=list(NUMERIC) + [f"{c}_vec" for c in CATEGORICAL], outputCol="features")
+    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in categories]
+    encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in categories],
+                            outputCols=[f"{c}_vec" for c in categories], handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=list(NUMERIC) + [f"{c}_vec" for c in categories], outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter,
                                standardization=True)
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
-def churn_status_classifier(features: DataFrame, holdout_fraction: float = 0.2, seed: int = 42) -> DataFrame:
+def churn_status_classifier(features: DataFrame, holdout_fraction: float = 0.2, seed: int = 42,
+                            categories: tuple = CATEGORICAL) -> DataFrame:
     """Fit on a training split of labelled customers and score every customer.
 
     Columns: ``customer_id``, ``status``, ``label`` (NULL when unknown),
     ``churn_probability``, ``predicted_churn``, ``split`` (``train``, ``holdout``
     or ``unlabelled``) and ``holdout_auc``, the area under the ROC curve on the
-    held-out customers (the same on every row).
+    held-out customers (the same on every row). A hash of the id decides the split,
+    so a customer stays on its side however the input is partitioned.
     """
-    features = features.persist(StorageLevel.MEMORY_AND_DISK)
-    labelled = features.filter(F.col("label").isNotNull())
-    train, holdout = labelled.randomSplit([1.0 - holdout_fraction, holdout_fraction], seed=seed)
-    model = churn_pipeline().fit(train)
+    drawn = F.pmod(F.xxhash64("customer_id", F.lit(seed)), F.lit(10_000)) < holdout_fraction * 10_000
+    split = F.when(F.col("label").isNull(), "unlabelled").when(drawn, "holdout").otherwise("train")
+    features = stored(features.withColumn("split", split), "churn-features")
+    holdout = features.filter("split = 'holdout'")
+    model = churn_pipeline(categories=categories).fit(features.filter("split = 'train'"))
     scored_holdout = model.transform(holdout)
     auc = None
     if scored_holdout.limit(1).count():
         auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(
             scored_holdout)
-    holdout_ids = holdout.select("customer_id").withColumn("_holdout", F.lit(True))
-    scored = model.transform(features).join(holdout_ids, "customer_id", "left")
-    split = (
-        F.when(F.col("label").isNull(), F.lit("unlabelled"))
-        .when(F.col("_holdout"), F.lit("holdout"))
-        .otherwise(F.lit("train"))
-    )
-    return scored.select(
+    return model.transform(features).select(
         "customer_id", "status", "label",
         vector_to_array("probability")[1].alias("churn_probability"),
         (F.col("prediction") == 1.0).alias("predicted_churn"),
-        split.alias("split"),
+        "split",
         F.lit(auc).cast("double").alias("holdout_auc"),
     )
+
+
+def later_status(observations: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """``customer_id, later_status``: the status in which each customer was last found, unknown ones left out."""
+    known = standardize_statuses(observations, dictionary).filter(churned(F.col("status")).isNotNull())
+    last = known.groupBy("customer_id").agg(F.max(F.struct("observed_on", "status")).alias("last"))
+    return last.select("customer_id", F.col("last.status").alias("later_status"))
+
+
+def churn_forecast(features: DataFrame, later: DataFrame, holdout_fraction: float = 0.2, seed: int = 42) -> DataFrame:
+    """How likely each customer is to be found inactive or suspended later on; columns as ``churn_status_classifier``.
+
+    ``label`` comes from ``later``, observed after everything that ``features`` hold. The status at the features' time
+    is one more feature. Customers who were not observed are scored too.
+    """
+    labelled = features.drop("label").join(later, "customer_id", "left").withColumns(
+        {"label": churned(F.col("later_status")), "status": F.coalesce("status", F.lit("unknown"))})
+    return churn_status_classifier(labelled, holdout_fraction, seed, (*CATEGORICAL, "status"))

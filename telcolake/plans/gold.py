@@ -175,6 +175,13 @@ def churn_status_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Ch.churn_status_classifier(features)
 
 
+def churn_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cleaned customer's probability of being found inactive or suspended later, learned from later observations."""
+    c, folder = cleaned_from_folder(spark, tables_dir), TableFolder(spark, tables_dir)
+    features = Ch.churn_features(c.customers, c.billing, c.devices, c.services, c.payments)
+    return Ch.churn_forecast(features, Ch.later_status(folder.status_observations, folder.variant_dictionaries))
+
+
 # History.
 
 def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,21 +1,11 @@
-"""Steps shared by the text operators: stored intermediate tables, running totals and choosing rows of a table."""
+"""Steps shared by the text operators: running totals and choosing rows of a table."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from telcolake.sources.storage import new_workspace
-
-
-def stored(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
-    """``df`` written to the session's shared folder and read back.
-
-    Later steps read the files, so they neither repeat the work nor depend on an executor that may be lost.
-    """
-    path = new_workspace(df.sparkSession, job)
-    df.write.option("compression", compression).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from telcolake.sources.storage import stored
 
 
 def let(value: Column, use) -> Column:
